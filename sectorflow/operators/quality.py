@@ -80,3 +80,55 @@ def require_checks(checks: DataFrame, required=CHECKS) -> list:
     if failed:
         raise InputCheckError("input checks failed: " + ", ".join(failed))
     return rows
+
+
+def _usable(col: str):
+    return F.col(col).isNotNull() & ~F.isnan(col)
+
+
+def bar_reasons():
+    """Array of the rules a delivered bar breaks, in rule order."""
+    missing = F.col("adj_close").isNull() | F.isnan("adj_close")
+    nonpos = (_usable("close") & (F.col("close") <= 0)) | (_usable("adj_close") & (F.col("adj_close") <= 0))
+    bounds = _usable("high") & _usable("low")
+    outside = lambda c: _usable(c) & ((F.col(c) < F.col("low")) | (F.col(c) > F.col("high")))
+    bad_range = bounds & ((F.col("high") < F.col("low")) | outside("open") | outside("close"))
+    rules = [F.when(missing, F.lit("missing_close")), F.when(nonpos, F.lit("nonpositive_close")),
+             F.when(bad_range, F.lit("bad_range"))]
+    return F.filter(F.array(*rules), lambda x: x.isNotNull())
+
+
+BAR_FIELDS = ("ticker", "date", "ingested_at", "open", "high", "low", "close", "adj_close", "volume")
+
+
+def classify_bars(bars: DataFrame) -> DataFrame:
+    """Distinct delivered bars with their broken rules (empty when accepted)."""
+    return bars.select(*BAR_FIELDS).dropDuplicates().withColumn("reasons", bar_reasons())
+
+
+def bars_quarantine(bars: DataFrame) -> DataFrame:
+    """Delivered bars scoring cannot use or that break price sanity, with reasons."""
+    return classify_bars(bars).filter(F.size("reasons") > 0)
+
+
+def bars_accepted(bars: DataFrame) -> DataFrame:
+    """Distinct delivered bars breaking no rule, unchanged."""
+    return classify_bars(bars).filter(F.size("reasons") == 0).drop("reasons")
+
+
+def universe_quarantine(instruments: DataFrame) -> DataFrame:
+    """Fund-list rows that scoring would drop or double-count, with reasons in rule order."""
+    from sectorflow.functions.columns import normalize_ticker
+    rows = instruments.select(normalize_ticker("ticker").alias("ticker_clean"), "ticker", "name", "sector", "type")
+    counts = rows.filter(F.col("ticker_clean").isNotNull()).groupBy("ticker_clean").agg(F.count(F.lit(1)).alias("listed"))
+    rows = rows.join(counts, "ticker_clean", "left")
+    rules = [
+        F.when(F.col("ticker_clean").isNull(), F.lit("empty_ticker")),
+        F.when(F.col("listed") > 1, F.lit("duplicate_ticker")),
+        F.when(~F.coalesce(F.col("type").isin("sector", "benchmark"), F.lit(False)), F.lit("bad_type")),
+        F.when((F.col("type") == "sector") & (F.col("sector").isNull() | (F.col("sector") == "")),
+               F.lit("missing_sector")),
+    ]
+    reasons = F.filter(F.array(*rules), lambda x: x.isNotNull())
+    return rows.select("ticker_clean", "ticker", "name", "sector", "type", reasons.alias("reasons")) \
+        .filter(F.size("reasons") > 0)

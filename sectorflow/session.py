@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir``); jobs that need durable
     scratch space (streaming checkpoints, lineage cuts, published tables
-    without an explicit target) write below it.
+    without an explicit target) write below it. Only a single-machine
+    (``local``) session without the setting gets a fresh folder of its own;
+    on a cluster the setting is required.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
@@ -45,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sectorflow-"))
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise ValueError(
         "no checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach")
