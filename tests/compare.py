@@ -25,12 +25,12 @@ def _norm(v, places):
         if math.isnan(v):
             return None
         return round(v + 0.0, places) + 0.0
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
         return tuple(_norm(x, places) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, places) for x in v)
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted(((k, _norm(x, places)) for k, x in v.items()), key=lambda kv: repr(kv[0])))
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
