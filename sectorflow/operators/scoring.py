@@ -136,29 +136,52 @@ def _per_key(universe_rows: DataFrame, key_col: str, keys: list) -> DataFrame:
     """Repeat each fund-list row once per key (a short literal list), so every
     key scores the same sector set even where no return exists."""
     if not keys:
-        return universe_rows.withColumn(key_col, F.lit(None)).limit(0)
+        return universe_rows.withColumn(key_col, F.lit(None).cast("string")).limit(0)
     return universe_rows.withColumn(key_col, F.explode(F.array(*keys)))
 
 
+def keyed_returns(spark: SparkSession, bars: DataFrame, calendar: SessionCalendar, specs,
+                  period: str | None = "1y") -> DataFrame:
+    """Trailing returns for many ``(key, as_of, lookback)`` specs in one pass.
+
+    Returns ``key, ticker, trailing_return`` (key as a string). Only bars of
+    anchor dates are read; the anchor table has two rows per spec.
+    """
+    pairs = []
+    for key, as_of, lookback in specs:
+        check_lookback(lookback)
+        anchors = calendar.anchors(lookback, period, as_of)
+        if anchors:
+            pairs.append((str(key), anchors[0], anchors[1]))
+    return multi_anchor_returns(bars, _anchor_table(spark, pairs), "key", "string"), [p[0] for p in pairs]
+
+
+def keyed_sector_scores(spark: SparkSession, universe_rows: DataFrame, bars: DataFrame,
+                        calendar: SessionCalendar, specs, agg: str = "mean",
+                        period: str | None = "1y") -> tuple[DataFrame, DataFrame]:
+    """Sector scores for many ``(key, as_of, lookback)`` specs in one job.
+
+    Returns ``(returns, scores)``: ticker returns ``key, ticker,
+    trailing_return`` and sector rows ``key, sector, trailing_return,
+    zscore, rank`` with z-scores and ranks computed within each key.
+    """
+    returns, keys = keyed_returns(spark, bars, calendar, specs, period)
+    uni = _per_key(universe_rows, "key", [F.lit(k) for k in keys])
+    rows = scored_rows(uni, returns, ("key",))
+    sectors = sector_aggregate(rows, agg, ("key",))
+    scores = with_rank(with_zscore(sectors, ("key",)), ("key",)) \
+        .select("key", "sector", "trailing_return", "zscore", "rank")
+    return returns, scores
+
+
 def lookback_sweep(spark: SparkSession, universe_rows: DataFrame, bars: DataFrame,
                    lookbacks=(21, 63, 126, 252), agg: str = "mean", period: str | None = "1y",
                    calendar: SessionCalendar | None = None) -> DataFrame:
     """Sector scores for several lookbacks in one job; z-scores and ranks per lookback."""
     calendar = calendar or SessionCalendar.from_bars(bars)
-    pairs = []
-    for lb in lookbacks:
-        check_lookback(lb)
-        a = calendar.anchors(lb, period)
-        if a:
-            pairs.append((str(lb), a[0], a[1]))
-    anchors = _anchor_table(spark, pairs)
-    returns = multi_anchor_returns(bars, anchors, "lookback", "int")
-    # Every lookback scores the same sector set: rows without a return still join per key.
-    uni = _per_key(universe_rows, "lookback", [F.lit(int(k)) for k, _, _ in pairs])
-    rows = scored_rows(uni, returns, ("lookback",))
-    sectors = sector_aggregate(rows, agg, ("lookback",))
-    return with_rank(with_zscore(sectors, ("lookback",)), ("lookback",)) \
-        .select("lookback", "sector", "trailing_return", "zscore", "rank")
+    specs = [(lb, None, lb) for lb in lookbacks]
+    _, scores = keyed_sector_scores(spark, universe_rows, bars, calendar, specs, agg, period)
+    return scores.select(F.col("key").cast("int").alias("lookback"), "sector", "trailing_return", "zscore", "rank")
 
 
 def week_end_sessions(calendar: SessionCalendar) -> list[dt.date]:
@@ -184,15 +207,6 @@ def score_history(spark: SparkSession, universe_rows: DataFrame, bars: DataFrame
     calendar = calendar or SessionCalendar.from_bars(bars)
     if as_of_dates is None:
         as_of_dates = week_end_sessions(calendar)
-    pairs = []
-    for a in as_of_dates:
-        anchors = calendar.anchors(lookback, period, a)
-        if anchors:
-            pairs.append((a.isoformat(), anchors[0], anchors[1]))
-    anchors_df = _anchor_table(spark, pairs)
-    returns = multi_anchor_returns(bars, anchors_df, "as_of", "date")
-    uni = _per_key(universe_rows, "as_of", [F.lit(dt.date.fromisoformat(k)) for k, _, _ in pairs])
-    rows = scored_rows(uni, returns, ("as_of",))
-    sectors = sector_aggregate(rows, agg, ("as_of",))
-    return with_rank(with_zscore(sectors, ("as_of",)), ("as_of",)) \
-        .select("as_of", "sector", "trailing_return", "zscore", "rank")
+    specs = [(a.isoformat(), a, lookback) for a in as_of_dates]
+    _, scores = keyed_sector_scores(spark, universe_rows, bars, calendar, specs, agg, period)
+    return scores.select(F.col("key").cast("date").alias("as_of"), "sector", "trailing_return", "zscore", "rank")
