@@ -25,10 +25,12 @@ def strategy_score(prefix: str = "w_"):
 class StrategyBacktests:
     """All stored strategies evaluated in one run."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, only: list | None = None):
         self.spark = spark
         self.inputs = FactorInputs(spark, tables_dir)
         self.strategies = read_table(spark, tables_dir, "strategies")
+        if only is not None:
+            self.strategies = self.strategies.filter(F.col("strategy_id").isin(list(only)))
         self.plans = self.strategies.select(
             F.col("strategy_id").alias("sid"), "rebalance_period", "top_k", "cost_bps", "score_source",
             "lookback", "w_momentum", "w_accel", "w_vol", "w_value", "start_date", "end_date")
