@@ -12,4 +12,4 @@ r AS (
               OR (close IS NOT NULL AND NOT isnan(close) AND (close < low OR close > high))) THEN 'bad_range' END
     ], lambda x: x IS NOT NULL) AS reasons
   FROM b)
-SELECT * FROM r WHERE len(reasons) > 0
+SELECT * REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM r WHERE len(reasons) > 0

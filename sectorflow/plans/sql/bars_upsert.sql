@@ -9,4 +9,4 @@ WITH cur AS (
          volume, ingested_at
   FROM daily_bars
   QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY ingested_at DESC) = 1)
-SELECT * FROM cur
+SELECT * REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM cur

@@ -6,7 +6,7 @@ c AS (
   SELECT request_id, t, min(pos) AS pos
   FROM (SELECT request_id, pos, nullif(upper(regexp_replace(raw, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')), '') AS t FROM e) WHERE t IS NOT NULL GROUP BY request_id, t),
 cur AS (
-  SELECT ticker, date, CAST(date AS TIMESTAMPTZ) AS ts,
+  SELECT ticker, date, CAST(date AS TIMESTAMP) AS ts,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
          CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
          CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
@@ -15,7 +15,7 @@ cur AS (
   QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY ingested_at DESC) = 1),
 t AS (SELECT DISTINCT * FROM ticks WHERE NOT isnan(price) AND price > 0),
 hb AS (
-  SELECT ticker, date_trunc('hour', ts) AS ts, first(price ORDER BY ts, seq) AS open, max(price) AS high,
+  SELECT ticker, date_trunc('hour', timezone('UTC', ts)) AS ts, first(price ORDER BY ts, seq) AS open, max(price) AS high,
          min(price) AS low, last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume
   FROM t GROUP BY 1, 2),
 bars AS (

@@ -12,7 +12,7 @@ agg AS (
   SELECT c.request_id, list(c.t ORDER BY c.pos) AS tickers,
          list(c.t ORDER BY c.pos) FILTER (WHERE k.t IS NULL) AS unknown, count(k.t) AS n_known
   FROM c LEFT JOIN known k ON k.t = c.t GROUP BY c.request_id)
-SELECT rq.request_id, rq.endpoint, rq.received_at,
+SELECT rq.request_id, rq.endpoint, timezone('UTC', rq.received_at) AS received_at,
        coalesce(agg.tickers, []::VARCHAR[]) AS tickers, coalesce(agg.unknown, []::VARCHAR[]) AS unknown,
        coalesce(rq.granularity, 'daily') AS granularity_clean,
        coalesce(agg.n_known, 0) > 0
