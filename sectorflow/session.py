@@ -42,15 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     (``local``) session without the setting gets a fresh folder of its own;
     on a cluster the setting is required.
     """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        return conf_dir
+        spark.sparkContext.setCheckpointDir(conf_dir)
+        return spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sectorflow-"))
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+        return spark.sparkContext.getCheckpointDir()
     raise ValueError(
         "no checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach")
