@@ -117,7 +117,14 @@ def dense_panel(closes: DataFrame, tickers: DataFrame, calendar: SessionCalendar
     """
     n = len(calendar)
     cal = calendar.to_df(spark)
-    cells = tickers.select("ticker", F.explode(F.sequence(F.lit(1), F.lit(max(n, 1)))).alias("session"))
+    # The ticker list is small in bytes, so adaptive execution would fold its
+    # shuffle into one partition and every per-ticker window over the panel
+    # would then run in a single task. Ranges of tickers over a fixed number
+    # of partitions keep the (much larger) panel and its windows spread out;
+    # a range partitioning by ticker also satisfies the per-ticker windows.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = tickers.repartitionByRange(parts, "ticker") \
+        .select("ticker", F.explode(F.sequence(F.lit(1), F.lit(max(n, 1)))).alias("session"))
     if n == 0:
         cells = cells.limit(0)
     cells = cells.join(cal, "session")

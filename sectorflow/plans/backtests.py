@@ -44,7 +44,10 @@ class StrategyBacktests:
         plans = self.plans.filter(F.col("score_source") == "ticker")
         dates = self.dates.join(plans, "sid")
         signal_days = dates.select(F.col("signal_date").alias("date")).distinct()
-        scored = fac.cross_section(self.inputs.raw(), ("date",)).join(signal_days, "date", "left_semi")
+        # Cross-sections are whole sessions, so keeping only signal sessions
+        # before scoring changes no value and skips scoring the other days.
+        raw = self.inputs.raw().join(signal_days, "date", "left_semi")
+        scored = fac.cross_section(raw, ("date",))
         cand = dates.join(scored.withColumnRenamed("date", "signal_date"), "signal_date")
         cand = cand.withColumn("score", strategy_score())
         return bt.top_k_weights(cand).select("sid", "signal_date", "trade_date", "ticker", "weight")
