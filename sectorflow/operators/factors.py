@@ -59,13 +59,16 @@ def ticker_sectors(instruments: DataFrame) -> DataFrame:
 
 def raw_factors(closes: DataFrame, tickers: DataFrame, calendar: SessionCalendar, spark: SparkSession,
                 fundamentals: DataFrame | None = None, price_keys: DataFrame | None = None,
-                tail: int | None = None) -> DataFrame:
+                tail: int | None = None, keep_dates: DataFrame | None = None) -> DataFrame:
     """Per ticker and session: close, m3, m6, m12, accel, vol63, vol21, closes in the last year, value.
 
     ``tail`` limits the panel to the last sessions needed for values at the
     latest of them (use ``LOOKBEHIND``), so a snapshot does not process the
-    whole history. ``value`` is the ``value`` factor known on the date for
-    price rows (``price_keys``), NULL elsewhere.
+    whole history. ``keep_dates`` (a ``date`` column, at most one row per
+    session) keeps only those sessions in the result; the trailing windows
+    still see the whole history, but the factor-data lookup runs only for
+    the kept sessions. ``value`` is the ``value`` factor known on the date
+    for price rows (``price_keys``), NULL elsewhere.
     """
     if tail is not None:
         calendar = SessionCalendar(calendar.dates[-tail:])
@@ -81,11 +84,16 @@ def raw_factors(closes: DataFrame, tickers: DataFrame, calendar: SessionCalendar
         (F.col("m3") - F.lag("m3", M3).over(w)).alias("accel"),
         volatility_column(M3).alias("vol63"), volatility_column(21).alias("vol21"),
         F.count("close").over(year).alias("closes_year"))
+    if keep_dates is not None:
+        keep_dates = F.broadcast(keep_dates.select("date").distinct())
+        raw = raw.join(keep_dates, "date", "left_semi")
     if fundamentals is None:
         return raw.withColumn("value", F.lit(None).cast("double"))
     keys = price_keys if price_keys is not None else closes
     if tail is not None and calendar.dates:
         keys = keys.filter(F.col("date") >= F.lit(calendar.dates[0]))
+    if keep_dates is not None:
+        keys = keys.join(keep_dates, "date", "left_semi")
     known = fundamentals_asof(keys.join(tickers, "ticker", "left_semi"), fundamentals) \
         .filter(F.col("factor") == "value").select("ticker", "date", F.col("value"))
     return raw.join(known, ["ticker", "date"], "left")

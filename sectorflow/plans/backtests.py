@@ -46,7 +46,7 @@ class StrategyBacktests:
         signal_days = dates.select(F.col("signal_date").alias("date")).distinct()
         # Cross-sections are whole sessions, so keeping only signal sessions
         # before scoring changes no value and skips scoring the other days.
-        raw = self.inputs.raw().join(signal_days, "date", "left_semi")
+        raw = self.inputs.raw(keep_dates=signal_days)
         scored = fac.cross_section(raw, ("date",))
         cand = dates.join(scored.withColumnRenamed("date", "signal_date"), "signal_date")
         cand = cand.withColumn("score", strategy_score())

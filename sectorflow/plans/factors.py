@@ -27,9 +27,10 @@ class FactorInputs:
         self.calendar = SessionCalendar.from_bars(self.bars)
         self.sector_tickers = fac.sector_tickers(self.instruments, self.bars)
 
-    def raw(self, tickers: DataFrame | None = None, tail: int | None = None) -> DataFrame:
+    def raw(self, tickers: DataFrame | None = None, tail: int | None = None,
+            keep_dates: DataFrame | None = None) -> DataFrame:
         return fac.raw_factors(self.closes, tickers if tickers is not None else self.sector_tickers,
-                               self.calendar, self.spark, self.fundamentals, self.closes, tail)
+                               self.calendar, self.spark, self.fundamentals, self.closes, tail, keep_dates)
 
     def scored(self, tail: int | None = None, weights=None) -> DataFrame:
         """Sector-fund cross-sections per session."""
