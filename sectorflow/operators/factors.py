@@ -47,7 +47,8 @@ def sector_tickers(instruments: DataFrame, bars: DataFrame) -> DataFrame:
     """Distinct tickers listed at least once with type exactly ``sector`` and having bars."""
     listed = normalized_instruments(instruments).filter(
         F.col("ticker").isNotNull() & (F.col("type") == "sector")).select("ticker").distinct()
-    return listed.join(bars.select("ticker"), "ticker", "left_semi")
+    # Bars shrink to their distinct tickers in each task before any shuffle.
+    return listed.join(bars.select("ticker").distinct(), "ticker", "left_semi")
 
 
 def ticker_sectors(instruments: DataFrame) -> DataFrame:

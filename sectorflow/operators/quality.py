@@ -13,7 +13,7 @@ from sectorflow.sources.universe import normalized_instruments, universe_tickers
 
 def priced_tickers(instruments: DataFrame, bars: DataFrame) -> DataFrame:
     """Distinct fund-list tickers with at least one bar (even an all-NULL one)."""
-    return universe_tickers(instruments).join(bars.select("ticker"), "ticker", "left_semi")
+    return universe_tickers(instruments).join(bars.select("ticker").distinct(), "ticker", "left_semi")
 
 
 def missing_tickers(instruments: DataFrame, bars: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def input_checks(instruments: DataFrame, bars: DataFrame) -> DataFrame:
     listed = normalized_instruments(instruments)
     uni = listed.filter(F.col("ticker").isNotNull())
     price_rows = bars.agg(F.count(F.lit(1)).alias("n")).select(F.lit("price_rows").alias("check"), "n")
-    priced = uni.select("ticker").distinct().join(bars.select("ticker"), "ticker", "left_semi") \
+    priced = uni.select("ticker").distinct().join(bars.select("ticker").distinct(), "ticker", "left_semi") \
         .agg(F.count(F.lit(1)).alias("n")).select(F.lit("priced_tickers").alias("check"), "n")
     sector_rows = uni.agg(F.count(F.when(F.col("type") == "sector", 1)).alias("n")) \
         .select(F.lit("sector_rows").alias("check"), "n")
