@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorflow.operators import backtest as bt
@@ -67,9 +67,9 @@ class StrategyBacktests:
             .select("sector", "ticker").distinct()
         live = returns.filter(F.col("trailing_return").isNotNull()).select("key", "ticker")
         split = chosen.join(members, "sector").join(live, ["key", "ticker"])
-        per_sector = split.groupBy("sid", "signal_date", "sector").agg(F.count(F.lit(1)).alias("n"))
-        split = split.join(per_sector, ["sid", "signal_date", "sector"]) \
-            .withColumn("w", F.col("weight") / F.col("n"))
+        # A chosen sector's weight is shared equally by its funds with a return.
+        per_sector = Window.partitionBy("sid", "signal_date", "sector")
+        split = split.withColumn("w", F.col("weight") / F.count(F.lit(1)).over(per_sector))
         return split.groupBy("sid", "signal_date", "trade_date", "ticker").agg(F.sum("w").alias("weight"))
 
     def weights(self) -> DataFrame:
