@@ -115,10 +115,13 @@ def turnover_costs(weights: DataFrame, trades: DataFrame, plans: DataFrame, grow
     over the union of old and new holdings (a full outer join); with nothing
     held before, the first purchase trades 1.
     """
-    total = growth.groupBy("sid", "date", "t0").agg(F.sum("g").alias("g_sum"))
-    before = growth.join(total, ["sid", "date", "t0"]).select(
-        "sid", F.col("date").alias("trade_date"), "ticker", F.try_divide(F.col("g"), F.col("g_sum")).alias("old"))
-    before = before.join(trades.select("sid", "trade_date"), ["sid", "trade_date"], "left_semi")
+    # Only trade dates matter, and each whole (sid, date, t0) group is kept or
+    # dropped, so trade dates are picked before the per-group total.
+    at_trades = growth.join(trades.select("sid", F.col("trade_date").alias("date")), ["sid", "date"], "left_semi")
+    held = Window.partitionBy("sid", "date", "t0")
+    before = at_trades.select(
+        "sid", F.col("date").alias("trade_date"), "ticker",
+        F.try_divide(F.col("g"), F.sum("g").over(held)).alias("old"))
     new = weights.select("sid", "trade_date", "ticker", F.col("weight").alias("new"))
     both = new.join(before, ["sid", "trade_date", "ticker"], "full")
     traded = both.groupBy("sid", "trade_date").agg(
