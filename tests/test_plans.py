@@ -50,3 +50,14 @@ def test_unused_columns_are_pruned(spark, tables):
     assert bars_reads and all("adj_close" not in s for s in bars_reads)
     assert _read_schemas(_plan(market.close_select(spark, tables))) == \
         ["ticker:string,date:date,adj_close:double,ingested_at:timestamp"]
+
+
+def test_bar_tickers_are_reduced_before_the_semi_join(spark, tables):
+    from sectorflow.operators import factors as fac
+    from sectorflow.sources.tables import read_table
+    tickers = fac.sector_tickers(read_table(spark, tables, "instruments"), read_table(spark, tables, "daily_bars"))
+    lines = _plan(tickers).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "daily_bars" in line]
+    assert scans
+    for i in scans:
+        assert any("HashAggregate(keys=[ticker" in line for line in lines[max(0, i - 4):i])
