@@ -29,11 +29,14 @@ SIMILARITY = 0.75
 BINS = 128
 # Bands of four bins miss a pair of similarity 0.75 once in 190,000 times.
 BANDS = 32
-# Agreeing bins that a link needs; at similarity 0.75 fewer come up once in ten million times.
-LEAST_AGREEING = 70
+# Bins of the finer sketches that tell which pairs can be links, and how many must agree.
+# At similarity 0.75 fewer do once in ten million times.
+FINE_BINS = 1024
+LEAST_AGREEING = 696
 # Rows of a bucket that are compared with each other at once.
 BLOCK_ROWS = 1024
 PAIRS_AT_ONCE = 100_000
+COMPARED_AT_ONCE = 4096
 PARTNERS = 4
 
 
@@ -50,7 +53,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         elements, offsets = shingles(Words(text_of(batch)), SHINGLE_WORDS)
-        sketch = (sketches(elements, offsets, BINS) & np.uint64(255)).astype(np.uint8)
+        sketch = (sketches(elements, offsets, FINE_BINS) & np.uint64(255)).astype(np.uint8)
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("doc_id").cast(pa.int64()), "sketch": [x.tobytes() for x in sketch],
             "elements": [elements[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]})
@@ -82,7 +85,7 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch], partners: int | None) -> It
 
 def _pairs_of_cells(rows: pa.Table, partners: int | None) -> Iterator[pa.RecordBatch]:
     cells, ids, components = (rows.column(c).to_numpy() for c in ("cell", "id", "component"))
-    sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+    sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, FINE_BINS)
     # Row i meets the rows after it in its cell.
     last = np.searchsorted(cells, cells, side="right")
     counts = last - np.arange(len(cells)) - 1
@@ -95,7 +98,10 @@ def _pairs_of_cells(rows: pa.Table, partners: int | None) -> Iterator[pa.RecordB
         two = one + 1 + np.arange(len(one)) - np.repeat(ends[start:stop] - counts[start:stop] - before, counts[start:stop])
         apart = components[one] != components[two]
         one, two = one[apart], two[apart]
-        agreeing = np.concatenate([(sketch[one[i:i + 20_000]] == sketch[two[i:i + 20_000]]).sum(axis=1) for i in range(0, len(one), 20_000)] or [[]])
+        agreeing = np.zeros(len(one), np.int64)
+        for i in range(0, len(one), COMPARED_AT_ONCE):
+            part = slice(i, i + COMPARED_AT_ONCE)
+            agreeing[part] = np.count_nonzero(sketch[one[part]] == sketch[two[part]], axis=1)
         likely = agreeing >= LEAST_AGREEING
         one, two, agreeing = one[likely], two[likely], agreeing[likely]
         if partners is not None and len(one):

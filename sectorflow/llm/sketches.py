@@ -20,7 +20,7 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def sketches(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-    """One row of ``size`` bins (a power of two, at most 128) per set; an empty set keeps empty bins."""
+    """One row of ``size`` bins (a power of two, at most 1024) per set; an empty set keeps empty bins."""
     sets = len(offsets) - 1
     bins = np.full(sets * size, EMPTY, np.uint64)
     open_sets = np.flatnonzero(np.diff(offsets))
@@ -31,8 +31,8 @@ def sketches(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray
         counts = offsets[open_sets + 1] - offsets[open_sets]
         values = mix(gather(elements, offsets[open_sets], counts) + np.uint64(_ROUND * (turn + 1) % (1 << 64)))
         at = np.repeat(open_sets * size, counts) + ((values >> shift).astype(np.int64) if turn < size else turn - size)
-        # The round stands above the value's lower 56 bits, so earlier rounds win.
-        np.minimum.at(bins, at, (values & np.uint64((1 << 56) - 1)) | np.uint64(turn << 56))
+        # The round stands above the value's lower 52 bits, so earlier rounds win.
+        np.minimum.at(bins, at, (values & np.uint64((1 << 52) - 1)) | np.uint64(turn << 52))
         open_sets = open_sets[(bins.reshape(sets, size)[open_sets] == EMPTY).any(axis=1)]
     return bins.reshape(sets, size)
 
