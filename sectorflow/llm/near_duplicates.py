@@ -54,8 +54,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         elements, offsets = shingles(Words(text_of(batch)), SHINGLE_WORDS)
         sketch = (sketches(elements, offsets, FINE_BINS) & np.uint64(255)).astype(np.uint8)
+        keys = band_keys(sketches(elements, offsets, BINS), BANDS).astype(np.uint32)
         yield pa.RecordBatch.from_pydict({
-            "id": batch.column("doc_id").cast(pa.int64()), "sketch": [x.tobytes() for x in sketch],
+            "id": batch.column("doc_id").cast(pa.int64()), "sketch": [x.tobytes() for x in sketch], "keys": [x.tobytes() for x in keys],
             "elements": [elements[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]})
 
 
@@ -86,6 +87,8 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch], partners: int | None) -> It
 def _pairs_of_cells(rows: pa.Table, partners: int | None) -> Iterator[pa.RecordBatch]:
     cells, ids, components = (rows.column(c).to_numpy() for c in ("cell", "id", "component"))
     sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, FINE_BINS)
+    keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint32).reshape(-1, BANDS)
+    own_key = rows.column("key").to_numpy().astype(np.uint32)
     # Row i meets the rows after it in its cell.
     last = np.searchsorted(cells, cells, side="right")
     counts = last - np.arange(len(cells)) - 1
@@ -102,7 +105,10 @@ def _pairs_of_cells(rows: pa.Table, partners: int | None) -> Iterator[pa.RecordB
         for i in range(0, len(one), COMPARED_AT_ONCE):
             part = slice(i, i + COMPARED_AT_ONCE)
             agreeing[part] = np.count_nonzero(sketch[one[part]] == sketch[two[part]], axis=1)
-        likely = agreeing >= LEAST_AGREEING
+        likely = np.flatnonzero(agreeing >= LEAST_AGREEING)
+        # A pair counts in the bucket of its first common band only.
+        first = (keys[one[likely]] == keys[two[likely]]).argmax(axis=1)
+        likely = likely[keys[one[likely], first] == own_key[one[likely]]]
         one, two, agreeing = one[likely], two[likely], agreeing[likely]
         if partners is not None and len(one):
             order = np.lexsort((-agreeing, one))
@@ -130,8 +136,8 @@ def _remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame,
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     dealt = members.join(split, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     cell = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    dealt = dealt.select("id", "component", cell.alias("cell")).join(sets.select("id", "sketch"), "id")
-    return dealt.repartition("cell").sortWithinPartitions("cell").select("cell", "id", "component", "sketch").mapInArrow(
+    dealt = dealt.select("id", "component", "key", cell.alias("cell")).join(sets.select("id", "sketch", "keys"), "id")
+    return dealt.repartition("cell").sortWithinPartitions("cell").select("cell", "id", "component", "key", "sketch", "keys").mapInArrow(
         lambda batches: _likely_pairs(batches, partners), "a bigint, b bigint")
 
 
@@ -155,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     buckets = written(banded.join(shared.select("key", "first"), "key").select("key", "first", "id"), "buckets")
     sets = written(docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        _sets, "id bigint, sketch binary, elements binary"), "sets")
+        _sets, "id bigint, sketch binary, keys binary, elements binary"), "sets")
 
     links = _confirm(buckets.select(F.col("first").alias("a"), F.col("id").alias("b")), sets)
     components = written(connected_components(links), "components")
