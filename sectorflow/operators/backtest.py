@@ -138,11 +138,12 @@ def backtest_returns(periods: DataFrame, growth: DataFrame, costs: DataFrame) ->
 
     ``gross = G(t) / G(t-1) - 1`` within a holding period (``G(t0) = 1``), 0
     before the first holdings or in cash; the trade cost of a session is
-    taken from its return; equity is the running product of ``1 + ret``.
+    taken from its return; equity is the running product of ``1 + ret``. After
+    a total loss the holdings stay worth nothing, with a gross return of 0.
     """
     total = growth.groupBy("sid", "date", "t0").agg(F.sum("g").alias("g_sum"))
     within = Window.partitionBy("sid", "t0").orderBy("date")
-    gross_g = total.select("sid", "date", (F.col("g_sum") / F.coalesce(F.lag("g_sum").over(within), F.lit(1.0)) - 1)
+    gross_g = total.select("sid", "date", (F.try_divide(F.col("g_sum"), F.coalesce(F.lag("g_sum").over(within), F.lit(1.0))) - 1)
                            .alias("gross"))
     rows = periods.select("sid", "date").join(gross_g, ["sid", "date"], "left") \
         .join(costs.select("sid", F.col("trade_date").alias("date"), "cost"), ["sid", "date"], "left")
@@ -150,7 +151,7 @@ def backtest_returns(periods: DataFrame, growth: DataFrame, costs: DataFrame) ->
     ret = (F.lit(1.0) + gross) * (F.lit(1.0) - F.coalesce(F.col("cost"), F.lit(0.0))) - 1
     rows = rows.select("sid", "date", gross.alias("gross"), ret.alias("ret"))
     run = Window.partitionBy("sid").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("equity", F.exp(F.sum(F.log1p("ret")).over(run)))
+    rows = rows.withColumn("equity", F.product(F.col("ret") + 1).over(run))
     peak = F.greatest(F.lit(1.0), F.max("equity").over(run))
     return rows.withColumn("drawdown", F.col("equity") / peak - 1)
 

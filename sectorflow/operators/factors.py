@@ -218,18 +218,3 @@ def recent_return(closes: DataFrame, calendar: SessionCalendar, sessions: int =
         F.max(F.when(F.col("date") == F.lit(latest), F.col("close"))).alias("hi"),
         F.max(F.when(F.col("date") == F.lit(base), F.col("close"))).alias("lo"))
     return picked.select("ticker", safe_ratio_return(F.col("hi"), F.col("lo")).alias("recent_return"))
-
-
-def explanation_text(rankings: DataFrame, recent: DataFrame) -> DataFrame:
-    """A readable paragraph per scored fund: rank, score, every factor's effect and recent move."""
-    scored = rankings.filter(F.col("score").isNotNull()).join(recent, "ticker", "left")
-    effect = lambda t: F.format_string(
-        "%s %s it by %.3f", F.lit(t),
-        F.when(F.col(f"weight_breakdown.{t}") >= 0, F.lit("lifted")).otherwise(F.lit("cut")),
-        F.abs(F.col(f"weight_breakdown.{t}")))
-    recent_txt = F.when(F.col("recent_return").isNull(), F.lit("Its recent price move is unknown.")) \
-        .otherwise(F.format_string("Over the last 21 sessions it moved %.2f%%.", F.col("recent_return") * 100))
-    text = F.format_string("%s (%s) ranks %d with a score of %.3f: %s. %s",
-                           F.col("ticker"), F.coalesce(F.col("sector"), F.lit("no sector")), F.col("rank"),
-                           F.col("score"), F.concat_ws("; ", *[effect(t) for t in TERMS]), recent_txt)
-    return scored.select("ticker", "sector", "rank", "score", text.alias("explanation"))

@@ -71,13 +71,14 @@ def panel_of(closes: DataFrame, calendar: SessionCalendar, spark: SparkSession,
     """Dense panel of every ticker in ``closes``; ``tail`` keeps only the last sessions.
 
     With ``tail`` the calendar and the closes are both cut before the
-    panel is built, so a snapshot never touches the whole history.
+    panel is built, so a snapshot never touches the whole history. Tickers
+    without a bar in these sessions keep their place in the panel.
     """
+    tickers = closes.select("ticker").distinct()
     if tail is not None:
         dates = calendar.dates[-tail:]
         calendar = SessionCalendar(dates)
         closes = closes.filter(F.col("date") >= F.lit(dates[0])) if dates else closes.limit(0)
-    tickers = closes.select("ticker").distinct()
     return dense_panel(closes, tickers, calendar, spark)
 
 

@@ -12,7 +12,7 @@ from sectorflow.operators.calendar import SessionCalendar
 from sectorflow.sources.bars import close_select
 from sectorflow.sources.tables import read_table
 
-GENERATED_AT = dt.datetime(2027, 1, 1, 0, 0, 0)
+GENERATED_AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class FactorInputs:
@@ -77,8 +77,3 @@ def rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FactorInputs(spark, tables_dir).reasons()
-
-
-def explanation_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = FactorInputs(spark, tables_dir)
-    return fac.explanation_text(inputs.rankings(), fac.recent_return(inputs.closes, inputs.calendar))
