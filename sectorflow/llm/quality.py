@@ -1,10 +1,13 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule compares one share of a text with a cutoff. A cutoff is allowed in a
-stratum (a language) only if the exact binomial bound on the labelled good
-documents shows that the rule rejects few good ones there. All candidate
-cutoffs of all rules and strata are tested together, each at its part of the
-error probability, so all chosen cutoffs hold at once.
+Each rule compares one share of a text with a cutoff. In a stratum (a language)
+the cutoffs come from the largest shares among its labelled good documents.
+However the shares are distributed, cutoffs with ``k`` such documents at or over
+them in all reject more than a share ``p`` of good documents no more often than
+``k - 1`` or fewer of the labelled ones fall under a probability ``p`` (Tukey's
+tolerance regions). So the rules share one number of documents, which follows
+from the number of labels alone, and the bound holds for all of them together
+and for any choice of cutoff. Only the strata split the error probability.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ SHARES = {
     "repeated_words": "n_repeat_words / n_words",
     "long_words": "1 - least(1, 6 * n_words / word_chars)",
 }
+# All shares in one, for strata whose labels allow a single cutoff. Usual limits of prose, one symbol to ten words (0.02 of the
+# characters), 0.3 repeated lines, 0.2 repeated words and ten letters a word (0.4), all stand at 0.3 here.
+TOGETHER = {"together": "greatest({}, {}, {}, {})".format(*(f"{w} * ({x})" for w, x in zip((15, 1, 1.5, 0.75), SHARES.values())))}
+RULES = TOGETHER | SHARES
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
@@ -75,10 +82,21 @@ def _log_at_most(hits: Column, rows: Column, share: float) -> Column:
     def add(state: Column, j: Column) -> Column:
         term = state["term"] + F.log((rows - j + 1) / j) + F.lit(math.log(share / (1 - share)))
         top = F.greatest(term, state["total"])
-        return F.struct(term.alias("term"), (top + F.log1p(F.exp(-F.abs(term - state["total"])))).alias("total"))
+        return F.named_struct(F.lit("term"), term, F.lit("total"), top + F.log1p(F.exp(-F.abs(term - state["total"]))))
 
     steps = F.when(hits > 0, F.sequence(F.lit(1).cast("bigint"), hits)).otherwise(F.array().cast("array<bigint>"))
-    return F.aggregate(steps, F.struct(first.alias("term"), first.alias("total")), add, lambda s: s["total"])
+    return F.aggregate(steps, F.named_struct(F.lit("term"), first, F.lit("total"), first), add, lambda s: s["total"])
+
+
+def _documents_over(rows: Column, error: Column) -> Column:
+    """The most labelled documents at or over all cutoffs together for which the bound holds."""
+    def add(found: Column, step: Column) -> Column:
+        more = found + step
+        # The probability grows with the number, so its bits are found from the highest down.
+        holds = F.when(more <= rows * FALSE_REJECTION, _log_at_most(more - 1, rows, FALSE_REJECTION) <= F.log(error)).otherwise(False)
+        return F.when(holds, more).otherwise(found)
+
+    return F.aggregate(F.array(*(F.lit(1 << k).cast("bigint") for k in range(40, -1, -1))), F.lit(0).cast("bigint"), add)
 
 
 def certified_cutoffs(measured_docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -86,18 +104,24 @@ def certified_cutoffs(measured_docs: DataFrame, labels: DataFrame, stratum: str
     good = labels.where("quality = 1").select(F.col("doc_id").alias("__id")).distinct()
     good = measured_docs.where("not base_failed").join(good, F.col("doc_id") == F.col("__id"), "left_semi")
     # A value's step is the number of cutoffs below it: all of these cutoffs reject the document.
-    shares = F.explode(F.map_from_arrays(F.array(*map(F.lit, SHARES)), F.array(*(F.expr(x).cast("double") for x in SHARES.values()))))
+    shares = F.posexplode(F.array(*(F.expr(x).cast("double") for x in RULES.values())))
     steps = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c < F.col("share")))
     counts = good.select(F.col(stratum).alias("stratum"), shares.alias("rule", "share")).groupBy("stratum", "rule", steps.alias("step")).count()
     # At most one row for each stratum, rule and cutoff from here on.
     rejected = counts.select("stratum", "rule", "count", "step", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("at", "cutoff")).groupBy(
         "stratum", "rule", "cutoff").agg(F.sum("count").alias("n"), F.sum(F.when(F.col("step") > F.col("at"), F.col("count")).otherwise(0)).alias("hits"))
-    limit = FALSE_REJECTION / len(SHARES)
-    tests = F.count("*").over(Window.partitionBy(F.lit(1)))
-    few = F.col("hits") < F.col("n") * limit
-    proven = F.when(few, _log_at_most(F.col("hits"), F.col("n"), limit) <= F.log(F.lit(ERROR) / F.col("tests"))).otherwise(False)
-    best = rejected.withColumn("tests", tests).where(proven).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    strata = rejected.groupBy("stratum").agg(F.max("n").alias("n"), F.collect_list(F.struct("rule", "cutoff", "hits")).alias("tried"))
+    # Strata with too few labels for any cutoff take no part of the error probability.
+    every = Window.partitionBy(F.lit(1))
+    strata = strata.withColumn("place", F.row_number().over(every.orderBy(F.desc("n"), "stratum")))
+    enough = F.col("n") * math.log1p(-FALSE_REJECTION) <= F.log(F.lit(ERROR) / F.col("place"))
+    strata = strata.withColumn("tested", F.max(F.when(enough, F.col("place"))).over(every)).where("place <= tested")
+    over = strata.select("stratum", _documents_over(F.col("n"), F.lit(ERROR) / F.col("tested")).alias("over"), F.inline("tried"))
+    # The rules take turns, so each has its part of the documents. The one at the cutoff itself counts too.
+    part = F.floor((F.col("over") + len(RULES) - 1 - F.col("rule")) / len(RULES))
+    best = over.where(F.col("hits") < part).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    name = F.get(F.array(*map(F.lit, RULES)), F.col("rule"))
+    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct(name, "cutoff"))).alias("cutoffs"))
 
 
 def judged(measured_docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -107,7 +131,7 @@ def judged(measured_docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
     document beyond the base rules.
     """
     over = F.lit(False)
-    for rule, share in SHARES.items():
+    for rule, share in RULES.items():
         over = over | F.coalesce(F.expr(share) > F.col("__cutoffs")[rule], F.lit(False))
     cutoffs = cutoffs.select(F.col("stratum").alias("__stratum"), F.col("cutoffs").alias("__cutoffs"))
     joined = measured_docs.join(cutoffs, F.col(stratum).eqNullSafe(F.col("__stratum")), "left")

@@ -129,6 +129,30 @@ def test_binomial_bound(spark):
     assert exp(row[0]) == pytest.approx(sum(comb(200, k) * 0.05 ** k * 0.95 ** (200 - k) for k in range(4)))
 
 
+def test_a_few_hundred_labels_give_every_language_cutoffs(spark):
+    draw = random.Random(13)
+    # Made-up counts of texts of 100 words; those of the last 20 texts of each language are full of symbols.
+    rows = [(1000 * k + i, lang, 100, 500, 0 if i < 300 else 20, 10, int(draw.random() < 0.05), draw.randint(0, 4), False)
+            for k, lang in enumerate(["aa", "bb", "cc", "dd"]) for i in range(320)]
+    rows += [(9000 + i, "ee", 100, 500, 20, 10, 0, 0, False) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, " + ", ".join(f"{m} bigint" for m in quality.MEASURES) + ", base_failed boolean")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 1000 < 300) as quality")
+    cutoffs = quality.certified_cutoffs(docs, labels.where("doc_id < 9000"))
+    kept = {r["doc_id"] for r in quality.judged(docs, cutoffs).where("kept").collect()}
+    assert kept == {r[0] for r in rows if r[0] >= 9000 or r[0] % 1000 < 300}
+
+
+def test_cutoffs_of_all_rules_together_lose_few_good_documents(spark):
+    from math import comb
+
+    from pyspark.sql import functions as F
+    sizes = [148, 149, 307, 2000]
+    found = spark.createDataFrame([(n,) for n in sizes], "n bigint").select("n", quality._documents_over(F.col("n"), F.lit(0.05)).alias("k")).collect()
+    for n, k in found:
+        tail = [sum(comb(n, j) * 0.02 ** j * 0.98 ** (n - j) for j in range(m)) for m in (k, k + 1)]
+        assert tail[0] <= 0.05 < tail[1]
+
+
 def test_fingerprints_choose_the_rightmost_smallest_hash(spark):
     from pyspark.sql import functions as F
     draw = random.Random(11)
