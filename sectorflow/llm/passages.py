@@ -1,10 +1,10 @@
-"""Passages that documents share, found by content-defined chunks.
+"""Passages that documents share: all runs of fifty words that an earlier document has too.
 
-A gear hash over the last 16 bytes decides where a chunk ends, so an insertion
-moves only the chunk it falls into and shared passages are cut alike wherever
-they stand. Single chunks are short and recur by chance, so the digests that
-are compared cover a few neighbouring chunks each. Those that an earlier
-document has too are repeats, and where they overlap they make one passage.
+Every run has a key, the smallest hash of the shorter runs inside it.
+Neighbouring runs mostly have the same key, so keys are few, and equal runs
+always have equal ones. Only runs whose key occurs in several documents are then
+compared, each by a hash of all its words. Those that an earlier document has
+are repeats, and where they overlap they make one passage with exact ends.
 """
 
 from __future__ import annotations
@@ -17,98 +17,148 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.llm.arrow_text import mix, slices, text_of
+from sectorflow.llm.arrow_text import gather, mix, slices, text_of
+from sectorflow.llm.expressions import WHITE_SPACE
 from sectorflow.llm.storage import written
 from sectorflow.sources.tables import read_table
 
-# Mean distance between possible cuts, and the least distance between two that count, in bytes.
-MEAN_CHUNK = 20
-LEAST_CHUNK = 8
-# Neighbouring chunks under one digest, about 15 words. A shared text of over 50 words holds them in more than 99 of 100 cases.
-TOGETHER = 4
-# Characters that a repeated passage has at least.
-LEAST_PASSAGE = 120
-WINDOW = 16
+# Words that a repeated passage has at least.
+LEAST_WORDS = 50
+# Shorter runs inside one of that length, a power of two, and the words of each.
+INSIDE = 32
+SHORT_WORDS = LEAST_WORDS - INSIDE + 1
+# Bytes of a word; further characters count as words, so that text without white space has passages too.
+LONGEST_WORD = 40
+# Characters of a passage at least if some of its words are such characters.
+LEAST_CHARACTERS = 120
 _SLICE = 2 << 20
-_BYTES = np.arange(256, dtype=np.uint64)
-_GEAR = (mix(_BYTES + np.uint64(0x51ED)) >> np.uint64(48)).astype(np.uint16)
-_VALUES = mix(_BYTES + np.uint64(0xC0DE)) | np.uint64(1)
+_VALUES = mix(np.arange(256, dtype=np.uint64) + np.uint64(0xC0DE)) | np.uint64(1)
+_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 _BASE = 0x9E3779B97F4A7C15
-CHUNKS = "doc_id bigint, digest bigint, start int, length int"
-
-
-def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the chunks of some texts begin, given their UTF-8 bytes in one array and each text's offset."""
-    gear = _GEAR[data]
-    for width in (1, 2, 4, 8):
-        # The hash of twice the width: the older half moves up by as many bits as it is bytes older.
-        wider = gear.copy()
-        wider[width:] += gear[:-width] << np.uint16(width)
-        gear = wider
-    cuts = np.flatnonzero(gear[:-1] < 65536 // MEAN_CHUNK) + 1
-    # No cut depends on the text before, none splits a character, and crowded ones count once.
-    inside = cuts - offsets[np.searchsorted(offsets, cuts, side="right") - 1] >= WINDOW
-    cuts = cuts[inside & ((data[cuts] & 0xC0) != 0x80)]
-    if len(cuts):
-        cuts = cuts[np.diff(cuts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
-    filled = offsets[:-1][np.diff(offsets) > 0]
-    return np.unique(np.concatenate([cuts, filled]))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    powers = np.ones(1, np.uint64)
+KEYS = "doc_id bigint, key bigint"
+RUNS = "doc_id bigint, digest bigint, start int, length int, spaced boolean"
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+class Runs:
+    """The runs of ``LEAST_WORDS`` words of some texts: each one's text in ``row``, first word in ``first`` and ``key``."""
+
+    def __init__(self, texts: pa.Array):
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        self.offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        begin = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset] if self.offsets[-1] else 0
+        self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[begin:begin + self.offsets[-1]]
+        filled = ~_SPACE[self.data]
+        new = filled.copy()
+        new[1:] &= ~filled[:-1]
+        texts_at = self.offsets[:-1][sizes > 0]
+        new[texts_at] = filled[texts_at]
+        # Bytes of words before each place.
+        before = np.concatenate([[0], np.cumsum(filled)])
+        starts = np.flatnonzero(new)
+        lengths = np.diff(before[starts], append=before[-1])
+        long = lengths > LONGEST_WORD
+        if long.any():
+            at = gather(np.arange(len(new)), starts[long] + LONGEST_WORD, lengths[long] - LONGEST_WORD)
+            new[at[(self.data[at] & 0xC0) != 0x80]] = True
+            starts = np.flatnonzero(new)
+            lengths = np.diff(before[starts], append=before[-1])
+        self.starts, self.ends = starts, starts + lengths
+        row = np.searchsorted(self.offsets, starts, side="right") - 1
+        self.first = np.arange(max(len(starts) - LEAST_WORDS + 1, 0))
+        self.first = self.first[row[self.first] == row[self.first + LEAST_WORDS - 1]]
+        self.row = row[self.first]
+        if not len(self.first):
+            self.key = np.zeros(0, np.uint64)
+            return
+        place = np.arange(before[-1]) - np.repeat(before[starts], lengths)
+        words = np.add.reduceat(_VALUES[self.data[filled]] * _powers(_BASE, int(lengths.max()))[place], before[starts])
+        words = mix(words + lengths.astype(np.uint64))
+        # Sums of the words' hashes, each times a power of its place; dividing by a power makes them independent of the place.
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words)), dtype=np.uint64)])
+        self.inverse = _powers(pow(_BASE, -1, 1 << 64), len(words))
+        least = self.hashes(np.arange(len(words) - SHORT_WORDS + 1), SHORT_WORDS)
+        width = 1
+        while width < INSIDE:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        self.key = least[self.first]
+
+    def hashes(self, first: np.ndarray, words: int) -> np.ndarray:
+        """Hashes of the runs of some words that begin at the words ``first``."""
+        return mix((self.sums[first + words] - self.sums[first]) * self.inverse[first])
+
+
+    def spaced(self, first: np.ndarray) -> np.ndarray:
+        """Whether white space stands between all words of the runs that begin at the words ``first``."""
+        touching = np.concatenate([[0], np.cumsum(self.starts[1:] == self.ends[:-1])])
+        return touching[first + LEAST_WORDS - 1] == touching[first]
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=_SLICE):
-        texts = text_of(batch)
-        lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-        if not offsets[-1]:
+        runs = Runs(text_of(batch))
+        new = np.ones(len(runs.key), bool)
+        new[1:] = (runs.key[1:] != runs.key[:-1]) | (runs.row[1:] != runs.row[:-1])
+        ids = batch.column("doc_id").cast(pa.int64()).take(pa.array(runs.row[new]))
+        yield pa.RecordBatch.from_pydict({"doc_id": ids, "key": runs.key[new].view(np.int64)})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs whose key is among those in ``keys``."""
+    for batch in slices(batches, limit=_SLICE):
+        runs, keys = Runs(text_of(batch)), batch.column("keys")
+        rows = np.repeat(np.arange(len(keys)), pc.list_value_length(keys).to_numpy(zero_copy_only=False))
+        wanted = keys.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        # A text's number is mixed into its keys; a chance match only adds a run to compare.
+        chosen = np.isin(runs.key + mix(runs.row.astype(np.uint64)), wanted + mix(rows.astype(np.uint64)))
+        first, row = runs.first[chosen], runs.row[chosen]
+        if not len(first):
             continue
-        first = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset]
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[first:first + offsets[-1]]
-        starts = chunk_starts(data, offsets)
-        sizes = np.diff(starts, append=len(data))
-        if sizes.max() > len(powers):
-            powers = np.cumprod(np.concatenate([[1], np.full(sizes.max(), _BASE, np.uint64)]).astype(np.uint64), dtype=np.uint64)
-        place = np.arange(len(data)) - np.repeat(starts, sizes)
-        digests = mix(np.add.reduceat(_VALUES[data] * powers[place], starts) + sizes.astype(np.uint64))
         # Positions in characters: bytes that continue one do not count.
-        characters = np.add.reduceat(((data & 0xC0) != 0x80).astype(np.int32), starts)
-        row = np.searchsorted(offsets, starts, side="right") - 1
-        before = np.cumsum(characters) - characters
-        new = np.diff(row, prepend=-1) > 0
-        place = before - before[new][np.cumsum(new) - 1]
-        last = np.arange(TOGETHER - 1, len(row))
-        last = last[row[last] == row[last - TOGETHER + 1]]
-        first = last - TOGETHER + 1
-        joined = np.zeros(len(first), np.uint64)
-        for k in range(TOGETHER):
-            joined = mix(joined + digests[first + k])
+        characters = np.concatenate([[0], np.cumsum((runs.data & 0xC0) != 0x80)])
+        start, end = characters[runs.starts[first]], characters[runs.ends[first + LEAST_WORDS - 1]]
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id").cast(pa.int64()).take(pa.array(row[first])), "digest": joined.astype(np.int64),
-            "start": place[first].astype(np.int32), "length": (place[last] + characters[last] - place[first]).astype(np.int32)})
+            "doc_id": batch.column("doc_id").cast(pa.int64()).take(pa.array(row)), "digest": runs.hashes(first, LEAST_WORDS).view(np.int64),
+            "start": (start - characters[runs.offsets[row]]).astype(np.int32), "length": (end - start).astype(np.int32),
+            "spaced": runs.spaced(first)})
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, start, length, first_doc_id`` per passage that a document with a smaller id has too.
 
-    Positions count characters from 0. Null and empty texts and rows without a
-    ``doc_id`` have no passages. Repeats within one document stay. Rows that
-    share a ``doc_id`` count as one document, so they need the same text. Other
-    columns are not read.
+    A passage has ``LEAST_WORDS`` words or more; the white space between them
+    may differ. Positions count characters from 0. Null and empty texts and rows
+    without a ``doc_id`` have no passages. Repeats within one document stay.
+    Rows that share a ``doc_id`` count as one document, so they need the same
+    text. Other columns are not read.
     """
-    chunks = docs.where("doc_id is not null and text <> ''").select("doc_id", "text").mapInArrow(_chunks, CHUNKS)
-    firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    shared = firsts.where("first_doc_id < last").drop("last")
-    repeats = chunks.join(shared.hint("shuffle_hash"), "digest").where("first_doc_id < doc_id").select("doc_id", "start", "length", "first_doc_id").distinct()
-    # A document's repeats make one run as long as each begins before the furthest end so far.
+    texts = docs.where("doc_id is not null and text <> ''").select("doc_id", "text")
+
+    def in_several(found: DataFrame, value: str) -> DataFrame:
+        firsts = found.groupBy(value).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        # Read back, it reaches the join by a shuffle of its own, so Spark can split the rows of a very common value.
+        shared = written(firsts.where("first_doc_id < last").drop("last"), "shared")
+        return found.join(shared.hint("shuffle_hash"), value)
+
+    keys = in_several(texts.mapInArrow(_keys, KEYS), "key").groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("key").alias("keys"))
+    chosen = texts.join(keys, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "keys")
+    runs = written(chosen.mapInArrow(_runs, RUNS), "runs")
+    repeats = in_several(runs, "digest").where("first_doc_id < doc_id").select("doc_id", "start", "length", "spaced", "first_doc_id")
+    # A document's repeats make one passage as long as each begins before the furthest end so far.
     by_place = Window.partitionBy("doc_id").orderBy("start", "length")
     reached = F.max(F.col("start") + F.col("length")).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
-    runs = repeats.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
-    passages = runs.groupBy("doc_id", "run").agg(
+    joined = repeats.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+    passages = joined.groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length"),
-        F.min("first_doc_id").alias("first_doc_id"))
-    return passages.where(F.col("length") >= LEAST_PASSAGE).drop("run")
+        F.min("first_doc_id").alias("first_doc_id"), F.max("spaced").alias("spaced"))
+    return passages.where(F.col("spaced") | (F.col("length") >= LEAST_CHARACTERS)).drop("run", "spaced")
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

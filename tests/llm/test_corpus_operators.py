@@ -111,6 +111,19 @@ def test_shared_passages_are_cut_from_later_documents_only(spark):
     assert left == {0: texts[0], 1: texts[1], 2: texts[2].replace(cut, ""), 3: None, 4: ""}
 
 
+def test_every_passage_of_fifty_words_is_found_to_its_ends(spark):
+    draw = random.Random(17)
+    shared = [sentence(draw, 50 + k % 3) for k in range(300)]
+    # Made-up passages of very short words, of one word, and without white space.
+    shared += [" ".join(draw.choice("abcdefgh") for _ in range(50)), " ".join(["no"] * 60), "".join(chr(0x4E00 + draw.randrange(900)) for _ in range(300))]
+    texts = [f"{sentence(draw, 30)} {s} {sentence(draw, 30)}" for _ in range(2) for s in shared]
+    # One word less is no passage.
+    texts += [f"{sentence(draw, 30)} {' '.join(shared[0].split()[:49])} {sentence(draw, 30)}"]
+    rows = passages.repeated_passages(odd_docs(spark, texts)).collect()
+    found = {r["doc_id"]: (r["first_doc_id"], texts[r["doc_id"]][r["start"]:r["start"] + r["length"]]) for r in rows}
+    assert found == {len(shared) + k: (k, s) for k, s in enumerate(shared)}
+
+
 def test_quality_counts_equal_plain_ones(spark):
     texts = ["a b c a b c d", "x\ny\nx\n \n \n", "#1 $2 <b>", " ".join(["spam"] * 60), None, ""]
     rows = sorted(quality.measured(odd_docs(spark, texts)).collect(), key=lambda r: r["doc_id"])
