@@ -17,8 +17,14 @@ from sectorflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents that are written in a language; those without a single letter go."""
-    found = language.with_language(docs, language.trained_network(docs))
+    """Keep documents that are written in a language; those without a single letter go.
+
+    Without any labelled text there is no network to ask, and a letter is enough.
+    """
+    network = language.trained_network(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = language.with_language(docs, network)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
