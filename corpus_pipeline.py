@@ -15,9 +15,14 @@ from sectorflow.llm import language, near_duplicates, packing, passages, quality
 from sectorflow.llm.storage import written
 from sectorflow.sources.tables import read_table
 
+# Least probability of a text's language. Of 703 labelled good documents that training had not seen, the two below it have under
+# ten characters; in texts as short as that the score says little, so they stay.
+LEAST_SCORE = 0.65
+SCORED_CHARACTERS = 20
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents that are written in a language; those without a single letter go.
+    """Keep documents that are written in a learned language; those without a letter or with a low score go.
 
     Without any labelled text there is no network to ask, and a letter is enough.
     """
@@ -25,7 +30,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     if network is None:
         return docs.where(F.col("text").rlike("\\p{L}"))
     found = language.with_language(docs, network)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    clear = (F.col("score") >= LEAST_SCORE) | (F.length("text") < SCORED_CHARACTERS)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & clear).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

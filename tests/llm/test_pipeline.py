@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small rows made up here."""
 
+import numpy as np
+
 import corpus_pipeline
+from sectorflow.llm import language
 from tests.llm.texts import odd_docs
 
 
@@ -9,3 +12,14 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {0, 1}
+
+
+def test_texts_in_no_clear_language_go(spark, monkeypatch):
+    docs = odd_docs(spark, ["A text that is longer than twenty characters.", "Short one", "12 !?", None])
+    network = language.Network.fresh(["aa", "bb"])
+    network.weights = {k: np.zeros_like(w) for k, w in network.weights.items()}
+    monkeypatch.setattr(language, "trained_network", lambda docs: network)
+    # Even odds at first, then 95 in 100 for one language.
+    for bias, expected in ((0, {1}), (3, {0, 1})):
+        network.weights["bias"][0] = bias
+        assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == expected
