@@ -3,7 +3,8 @@
 A rolling hash covers every run of four words: each word's hash moves up by a
 bit per following word. Of each eight neighbouring hashes the smallest is
 chosen, the rightmost of equal ones, with its position. Texts that share eleven
-words in a row therefore always share a chosen hash.
+words in a row therefore always share a chosen hash. In long runs without white
+space, as in scripts that have none, single characters count as words.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from sectorflow.llm.expressions import let, words
 
 GRAM_WORDS = 4
 WINDOW = 8
+# Characters of a word; each further one is a word of its own.
+LONGEST_WORD = 24
 # A chosen value holds 40 bits of hash above the position, which counts down.
 _POSITION_BITS = 24
 _POSITIONS = (1 << _POSITION_BITS) - 1
@@ -42,6 +45,12 @@ def _chosen(grams: Column) -> Column:
     return F.array_distinct(F.slice(least, 1, F.greatest(count - (WINDOW - 1), F.lit(1))))
 
 
+def _parted(text: Column) -> Column:
+    """The text with a space before each character that follows ``LONGEST_WORD`` others without white space."""
+    run = f"[^ \\t-\\r]{{{LONGEST_WORD}}}"
+    return F.when(text.rlike(f"{run}[^ \\t-\\r]"), F.regexp_replace(text, f"(?<={run})(?=[^ \\t-\\r])", " ")).otherwise(text)
+
+
 def fingerprint(text: Column) -> Column:
     """The chosen values in text order; ``hashes`` and ``positions`` take them apart.
 
@@ -54,7 +63,7 @@ def fingerprint(text: Column) -> Column:
         grams = let(F.transform(found, lambda w: F.xxhash64(w)), _rolled)
         return F.when(F.size(found) < GRAM_WORDS, short).otherwise(let(grams, _chosen))
 
-    return let(words(F.lower(text)), of_words)
+    return let(let(F.lower(text), lambda t: words(_parted(t))), of_words)
 
 
 def hashes(found: Column) -> Column:

@@ -180,6 +180,16 @@ def test_fingerprints_choose_the_rightmost_smallest_hash(spark):
     assert [len(h) for h, _ in rows[3:]] == [0, 0, 1]
 
 
+def test_part_copies_without_white_space_are_alike(spark):
+    from pyspark.sql import functions as F
+    draw = random.Random(19)
+    # Made-up text in a script without spaces; the copy starts elsewhere.
+    one, two, other = ("".join(chr(0x4E00 + draw.randrange(900)) for _ in range(n)) for n in (600, 55, 600))
+    pairs = spark.createDataFrame([(one, two + one[100:]), (one, other)], "a string, b string")
+    found = [r[0] for r in pairs.select(fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))).collect()]
+    assert found[0] > 0.6 and found[1] < 0.05
+
+
 def test_best_pieces_score_best_and_texts_come_back():
     table = [("▁", 0, -3.0), ("a", 1, -2.0), ("b", 2, -2.0), ("ab", 3, -3.5), ("▁a", 4, -2.5), ("ba", 5, -1.0), ("aba", 6, -3.2)]
     encoder = pieces.PieceEncoder(table, list(range(10, 266)))
