@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm.arrow_text import offsets_of, slices, text_of
+from sectorflow.llm.arrow_text import offsets_of, text_of
 from sectorflow.llm.storage import crc32s, written
 from sectorflow.llm.tokens import SLICE_BYTES, text_encoder
 from sectorflow.sources.tables import read_table
@@ -49,7 +49,7 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in encoder.slices(batches, SLICE_BYTES):
             ids, offsets = encoder.encode(text_of(batch), end_id)
             sizes = np.diff(offsets)
             counts = -(-sizes // capacity)

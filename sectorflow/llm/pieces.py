@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.llm.arrow_text import gather, offsets_of, slices, text_of
+from sectorflow.llm.arrow_text import gather, offsets_of, text_of
 from sectorflow.llm.storage import crc32s
 from sectorflow.llm.tokens import PartEncoder
 from sectorflow.sources.tables import read_table
@@ -125,7 +125,7 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
-        for batch in slices(batches, limit=_TEXT_BYTES):
+        for batch in encoder.slices(batches, _TEXT_BYTES):
             texts = text_of(batch)
             ids, offsets = encoder.encode(texts)
             data, ends = encoder.decode(ids, offsets)

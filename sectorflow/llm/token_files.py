@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.llm.arrow_text import slices, text_of
+from sectorflow.llm.arrow_text import text_of
 from sectorflow.llm.storage import crc32s, file_system, written
 from sectorflow.llm.tokens import SLICE_BYTES, text_encoder
 from sectorflow.session import fresh_folder
@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer = text_encoder(tokenizer_path), None
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in encoder.slices(batches, SLICE_BYTES):
             if writer is None:
                 uri = f"{folder}/{uuid.uuid4().hex}.tok"
                 writer = TokenFileWriter(uri, encoder.size)

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sectorflow.llm.arrow_text import gather, offsets_of
+from sectorflow.llm.arrow_text import gather, offsets_of, slices
 
-# Distinct parts whose ids a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED = 1_500_000
+# Bytes of distinct parts and their ids that a task remembers; beyond it the memory starts anew.
+REMEMBERED = 24 << 20
 # Parts that go through the tokenizer as one string.
 TOGETHER = 256
 # Text that a task encodes at once.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -30,7 +31,7 @@ class PartEncoder:
     """Encodes Arrow arrays of texts and remembers the ids of every distinct part."""
 
     def __init__(self):
-        self._forget()
+        self.forget()
 
     def after_space(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts, each with the space before it, and where each part's begin."""
@@ -44,10 +45,18 @@ class PartEncoder:
         """Ids of parts with any white space in them, each after a space."""
         raise NotImplementedError
 
-    def _forget(self) -> None:
+    def slices(self, batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+        """A task's texts in slices; after the last one the encoder forgets, as a Python worker outlives its tasks."""
+        try:
+            yield from slices(batches, limit=limit)
+        finally:
+            self.forget()
+
+    def forget(self) -> None:
         self.parts = pa.array([], pa.string())
         self.ids = np.zeros(0, np.uint32)
         self.offsets = np.zeros(1, np.int64)
+        pa.default_memory_pool().release_unused()
 
     def _learn(self, parts: pa.Array) -> None:
         ids, starts = self.after_space(parts.to_pylist())
@@ -65,8 +74,8 @@ class PartEncoder:
         # White space at the edge of a part means that a space beside it is no safe cut.
         whole = pc.and_(pc.equal(pc.utf8_trim_whitespace(parts), parts), pc.greater(pc.binary_length(parts), 0))
         plain = whole.to_numpy(zero_copy_only=False)
-        if len(self.parts) + len(parts) > REMEMBERED:
-            self._forget()
+        if self.parts.nbytes + self.ids.nbytes + self.offsets.nbytes > REMEMBERED:
+            self.forget()
         found = pc.index_in(parts, self.parts)
         new = plain & found.is_null().to_numpy(zero_copy_only=False)
         known = pc.fill_null(found, 0).to_numpy().copy()
