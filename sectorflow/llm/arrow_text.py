@@ -43,14 +43,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The white-space separated words of some texts, A-Z lower-cased, each distinct word held once.
+    """The white-space separated words of some texts, A-Z lower-cased unless told otherwise, each distinct word held once.
 
     ``distinct`` has the words, ``at`` the place in it of every word in text
     order, and ``offsets`` where each text's words begin in ``at``.
     """
 
-    def __init__(self, texts: pa.Array):
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    def __init__(self, texts: pa.Array, lower: bool = True):
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
         values = lists.flatten()
         offsets = lists.offsets.to_numpy().astype(np.int64)
         offsets = offsets - offsets[0]
