@@ -23,7 +23,7 @@ def main(argv=None) -> int:
     parser.add_argument("--period", default="1y")
     parser.add_argument("--lookback", default="63")
     parser.add_argument("--master", default=None, help="Spark master (defaults to the environment's)")
-    parser.add_argument("--publish", default=None, help="folder to overwrite with the scores document")
+    parser.add_argument("--publish", default=None, help="folder whose current scores document to replace")
     args = parser.parse_args(argv)
     lookback = parse_lookback(args.lookback)
     spark = build_session(args.master) if args.master else build_session()

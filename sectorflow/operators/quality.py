@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def priced_tickers(instruments: DataFrame, bars: DataFrame) -> DataFrame:
 
 def missing_tickers(instruments: DataFrame, bars: DataFrame) -> DataFrame:
     """Distinct fund-list tickers without any bar."""
-    return universe_tickers(instruments).join(bars.select("ticker"), "ticker", "left_anti")
+    return universe_tickers(instruments).join(bars.select("ticker").distinct(), "ticker", "left_anti")
 
 
 def data_completeness(bars: DataFrame, tickers: DataFrame, calendar: SessionCalendar,
@@ -41,10 +43,10 @@ CHECKS = ("price_rows", "priced_tickers", "sector_rows", "null_tickers",
           "duplicate_tickers", "duplicate_price_keys")
 
 
-def input_checks(instruments: DataFrame, bars: DataFrame) -> DataFrame:
-    """``check, n, passed`` for the conditions publishing depends on.
+def input_checks(instruments: DataFrame, bars: DataFrame, wanted=CHECKS) -> DataFrame:
+    """``check, n, passed`` for the conditions publishing depends on, or some of them.
 
-    Each count is one aggregate; the six are unioned into a small table.
+    Each count is one aggregate; they are unioned into a small table.
     """
     listed = normalized_instruments(instruments)
     uni = listed.filter(F.col("ticker").isNotNull())
@@ -59,8 +61,8 @@ def input_checks(instruments: DataFrame, bars: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n")).select(F.lit("duplicate_tickers").alias("check"), "n")
     dup_keys = bars.groupBy("ticker", "date").count().filter(F.col("count") > 1) \
         .agg(F.count(F.lit(1)).alias("n")).select(F.lit("duplicate_price_keys").alias("check"), "n")
-    table = price_rows.unionByName(priced).unionByName(sector_rows).unionByName(null_tickers) \
-        .unionByName(dup_tickers).unionByName(dup_keys)
+    counts = dict(zip(CHECKS, (price_rows, priced, sector_rows, null_tickers, dup_tickers, dup_keys)))
+    table = reduce(DataFrame.unionByName, (counts[c] for c in CHECKS if c in wanted))
     passed = F.when(F.col("check").isin("price_rows", "priced_tickers", "sector_rows"), F.col("n") > 0) \
         .otherwise(F.col("n") == 0)
     return table.select("check", F.col("n").cast("bigint").alias("n"), passed.alias("passed"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from sectorflow.sources import documents
 from sectorflow.sources.tables import read_table
 from sectorflow.sources.universe import universe, universe_scan
 
+# Stamp of documents that are built again from stored tables, so that equal tables give equal documents.
 GENERATED_AT = "2027-01-01T00:00:00Z"
 PUBLISH_CHECKS = ("price_rows", "priced_tickers", "sector_rows")
 
@@ -29,27 +32,30 @@ def build_document(universe_rows: DataFrame, bars: DataFrame, period: str = "1y"
 
 
 def publish_scores(spark: SparkSession, instruments: DataFrame, bars: DataFrame, target: str,
-                   period: str = "1y", lookback: int = 63, generated_at: str = GENERATED_AT) -> DataFrame:
-    """Daily job: check inputs, score sectors, overwrite the document at ``target``.
+                   period: str = "1y", lookback: int = 63, generated_at: str | None = None) -> DataFrame:
+    """Daily job: check inputs, score sectors, replace the document at ``target``.
 
+    The document is stamped with the current UTC time unless one is given.
     Failed checks stop the job before anything is written. Any failure
     writes an error record next to the document and re-raises; the
     previous document stays in place.
     """
+    generated_at = generated_at or reports.utc_stamp(dt.datetime.now(dt.timezone.utc))
     try:
-        quality.require_checks(quality.input_checks(instruments, bars), PUBLISH_CHECKS)
+        quality.require_checks(quality.input_checks(instruments, bars, PUBLISH_CHECKS), PUBLISH_CHECKS)
         document = build_document(universe(instruments), bars, period, lookback, generated_at)
-        return documents.staged_publish(spark, document, target)
+        return documents.publish_document(spark, document, target)
     except Exception as error:
         documents.write_error_record(spark, target, error)
         raise
 
 
-def publish_scores_document(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def publish_scores_document(spark: SparkSession, tables_dir: str, target: str | None = None,
+                            generated_at: str = GENERATED_AT) -> DataFrame:
     """Publish the document from the stored tables and return what was written."""
     target = target or f"{fresh_folder(spark, 'published')}/scores"
     return publish_scores(spark, read_table(spark, tables_dir, "instruments"),
-                          read_table(spark, tables_dir, "daily_bars"), target)
+                          read_table(spark, tables_dir, "daily_bars"), target, generated_at=generated_at)
 
 
 def scores_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,11 +63,8 @@ def scores_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{fresh_folder(spark, 'sink')}/scores"
     first = build_document(universe(read_table(spark, tables_dir, "instruments")),
                            read_table(spark, tables_dir, "daily_bars"))
-    documents.write_document(first, target)
-    second = documents.read_document(spark, target).withColumn("lookback", F.lit(21).cast("int"))
-    staged = f"{fresh_folder(spark, 'sink-second')}"
-    documents.write_document(second, staged)
-    documents.write_document(documents.read_document(spark, staged), target)
+    stored = documents.publish_document(spark, first, target)
+    documents.publish_document(spark, stored.withColumn("lookback", F.lit(21).cast("int")), target)
     return documents.read_document(spark, target)
 
 
@@ -108,8 +111,7 @@ def sector_scores_cli(spark: SparkSession, csv_path: str, bars_path: str, period
     lb = parse_lookback(lookback)
     uni = universe_scan(spark, csv_path).filter(F.col("ticker").isNotNull())
     bars = spark.read.parquet(bars_path)
-    if bars.select("ticker").limit(1).count() == 0:
-        raise ValueError(f"no prices found in {bars_path}")
+    quality.require_checks(quality.input_checks(uni, bars, PUBLISH_CHECKS), PUBLISH_CHECKS)
     scores = scoring.sector_scores(uni, bars, lb, "mean", period)
     from pyspark.sql import Window
     pos = F.row_number().over(Window.orderBy(F.asc_nulls_last("rank"), "sector")).cast("int")

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorflow.operators import reports
 from sectorflow.operators.quality import InputCheckError
@@ -26,7 +27,9 @@ def _inputs(spark):
 
 
 def _stored_text(target):
-    files = glob.glob(os.path.join(target, "*.json"))
+    """The one file of the latest version, or of an error record."""
+    versions = sorted(glob.glob(os.path.join(target, "version=*")))
+    files = glob.glob(os.path.join(versions[-1] if versions else target, "*.json"))
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
         return fh.read()
@@ -49,18 +52,40 @@ def test_round_trip_keeps_nulls_text_and_doubles(spark):
     assert [s["rank"] for s in doc["sectors"]] == sorted(s["rank"] for s in doc["sectors"])
     rows = reports.document_rows(documents.read_document(spark, target)).collect()
     assert {r["sector"] for r in rows} == {"Santé & Bien-être", "Énergie", "Vide"}
-    again = publish.publish_scores(spark, funds, closes, target, lookback=1).collect()[0]
+    again = publish.publish_scores(spark, funds, closes, target, lookback=1, generated_at=doc["generated_at"]).collect()[0]
     assert again == doc
 
 
-def test_overwrite_leaves_only_the_second_document(spark):
+def test_readers_see_only_the_second_document(spark):
     funds, closes = _inputs(spark)
     target = os.path.join(tempfile.mkdtemp(prefix="run-"), "scores")
     publish.publish_scores(spark, funds, closes, target, lookback=1)
     publish.publish_scores(spark, funds, closes, target, lookback=0)
     stored = json.loads(_stored_text(target))
     assert stored["lookback"] == 0
-    assert not glob.glob(target + ".staging-*")
+    assert [r["lookback"] for r in documents.read_document(spark, target).collect()] == [0]
+
+
+def test_failure_in_the_last_write_keeps_the_previous_document(spark):
+    funds, closes = _inputs(spark)
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "scores")
+    before = publish.publish_scores(spark, funds, closes, target, lookback=1).collect()
+    # Its only row fails while it is being written.
+    broken = documents.read_document(spark, target).withColumn("period", F.raise_error(F.lit("disk full")).cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        documents.publish_document(spark, broken, target)
+    assert documents.read_document(spark, target).collect() == before
+    # What a killed job leaves behind: a version that never got its file.
+    os.makedirs(os.path.join(target, "version=99999999T000000.000000-dead", "_temporary", "0"))
+    assert documents.read_document(spark, target).collect() == before
+
+
+def test_documents_are_stamped_with_the_current_time(spark):
+    funds, closes = _inputs(spark)
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "scores")
+    start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    stamp = publish.publish_scores(spark, funds, closes, target, lookback=1).first()["generated_at"]
+    assert start <= dt.datetime.fromisoformat(stamp) <= dt.datetime.now(dt.timezone.utc)
 
 
 def test_failed_checks_keep_previous_document_and_record_error(spark):
@@ -98,7 +123,7 @@ def test_display_strings_and_bars(spark):
 def test_page_rows_follow_the_stored_document(spark):
     funds, closes = _inputs(spark)
     target = os.path.join(tempfile.mkdtemp(prefix="run-"), "scores")
-    publish.publish_scores(spark, funds, closes, target, lookback=1)
+    publish.publish_scores(spark, funds, closes, target, lookback=1, generated_at=publish.GENERATED_AT)
     rows = reports.page_rows(documents.read_document(spark, target)).orderBy("position").collect()
     assert [r["position"] for r in rows] == [1, 2, 3]
     assert rows[-1]["sector"] == "Vide" and rows[-1]["return_text"] == "-"
@@ -112,6 +137,17 @@ def test_cli_refuses_bad_lookback_before_reading(spark):
         publish.sector_scores_cli(spark, "/nonexistent.csv", "/nonexistent", lookback="2.5")
 
 
+def test_cli_refuses_a_list_that_nothing_can_be_scored_for(spark):
+    _, closes = _inputs(spark)
+    folder = tempfile.mkdtemp(prefix="run-")
+    closes.write.parquet(f"{folder}/bars")
+    for rows, check in (("ZZZ,z,Tech,sector", "priced_tickers"), ("BMK,m,Broad,benchmark", "sector_rows")):
+        with open(f"{folder}/funds.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"ticker,name,sector,type\n{rows}\n")
+        with pytest.raises(InputCheckError, match=check):
+            publish.sector_scores_cli(spark, f"{folder}/funds.csv", f"{folder}/bars")
+
+
 def test_universe_csv_requires_columns(spark):
     from sectorflow.sources.universe import universe_scan
     folder = tempfile.mkdtemp(prefix="run-")
