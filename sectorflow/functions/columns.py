@@ -42,6 +42,11 @@ def safe_ratio_return(num: Column, den: Column) -> Column:
     return F.try_divide(num, F.when(den != 0, den)) - F.lit(1.0)
 
 
+def price_return(latest: Column, base: Column) -> Column:
+    """``latest / base - 1``; NULL when either price is NULL, NaN or zero."""
+    return safe_ratio_return(F.when(latest != 0, nan_to_null(latest)), nan_to_null(base))
+
+
 def zscore(value: Column, mu: Column, sigma: Column, zero_nulls: bool) -> Column:
     """Standardise ``value`` against ``mu`` and ``sigma``.
 

@@ -55,15 +55,21 @@ def rebalance_dates(plans: DataFrame, signals: DataFrame) -> DataFrame:
     return joined.filter(in_range).select("sid", "signal_date", "trade_date")
 
 
-def top_k_weights(candidates: DataFrame, k_col: str = "top_k", name_col: str = "ticker") -> DataFrame:
+def top_k_weights(candidates: DataFrame, k_col: str = "top_k", name_col: str = "ticker",
+                  most: int | None = None) -> DataFrame:
     """Equal weights on the ``top_k`` highest non-null scores per ``(sid, signal_date)``.
 
     Ties are broken by ``name_col``; ``candidates`` carries ``sid,
-    signal_date, trade_date, <name_col>, score, top_k``.
+    signal_date, trade_date, <name_col>, score, top_k``; ``most`` is the largest
+    ``top_k`` there, if known.
     """
     usable = candidates.filter(F.col("score").isNotNull() & ~F.isnan("score"))
     w = Window.partitionBy("sid", "signal_date").orderBy(F.desc("score"), F.asc(name_col))
-    picked = usable.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= F.col(k_col))
+    picked = usable.withColumn("pos", F.row_number().over(w))
+    if most is not None:
+        # A fixed limit lets Spark drop the rest of each group before the shuffle.
+        picked = picked.filter(F.col("pos") <= most)
+    picked = picked.filter(F.col("pos") <= F.col(k_col))
     taken = Window.partitionBy("sid", "signal_date")
     return picked.withColumn("weight", F.lit(1.0) / F.count(F.lit(1)).over(taken)).drop("pos")
 
@@ -77,24 +83,24 @@ def held_closes(closes: DataFrame, weights: DataFrame, calendar: SessionCalendar
 
 
 def _periods(trades: DataFrame, calendar: SessionCalendar, spark: SparkSession, plans: DataFrame) -> DataFrame:
-    """``sid, date, t0``: every session from a strategy's first trade to its end, with the
-    last trade date strictly before it (NULL on the first trade date).
+    """``sid, date, t0, reported``: every session from a strategy's first trade to its end, with
+    the last trade date strictly before it (NULL on the first trade date).
 
-    Each strategy expands to the calendar days of its span, which an
-    equi-join with the broadcast calendar reduces to sessions.
+    A signal on the last day trades a session later. Holdings are valued up to
+    that trade too, so that it is measured against what was held; such a session
+    is not ``reported``. Each strategy lists the numbers of its sessions, which
+    an equi-join with the calendar turns into dates.
     """
-    first = trades.groupBy("sid").agg(F.min("trade_date").alias("first_trade"))
-    last = F.lit(calendar.last) if calendar.last else F.lit(None).cast("date")
-    span = first.join(plans.select("sid", "end_date"), "sid") \
-        .select("sid", "first_trade", F.coalesce(F.col("end_date"), last).alias("stop")) \
-        .filter(F.col("first_trade") <= F.col("stop"))
-    days = span.select("sid", F.explode(F.sequence("first_trade", "stop")).alias("date"))
-    days = days.join(calendar.to_df(spark).select("date"), "date")
-    tagged = days.join(
-        trades.select("sid", F.col("trade_date").alias("date"), F.col("trade_date").alias("t")),
-        ["sid", "date"], "left")
-    w = Window.partitionBy("sid").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    return tagged.select("sid", "date", F.last("t", ignorenulls=True).over(w).alias("t0"))
+    sessions = calendar.to_df(spark)
+    numbered = trades.join(sessions.select(F.col("date").alias("trade_date"), "session"), "trade_date")
+    span = numbered.groupBy("sid").agg(F.min("session").alias("first"), F.max("session").alias("last_trade"))
+    end = F.coalesce(F.col("end_date"), F.lit(calendar.last).cast("date"))
+    listed = span.select("sid", F.explode(F.sequence("first", F.lit(len(calendar)))).alias("session"), "last_trade")
+    dated = listed.join(sessions, "session").join(plans.select("sid", end.alias("stop")), "sid")
+    dated = dated.withColumn("reported", F.col("date") <= F.col("stop")).filter("reported or session <= last_trade")
+    tagged = dated.join(numbered.select("sid", "session", F.col("trade_date").alias("t")), ["sid", "session"], "left")
+    w = Window.partitionBy("sid").orderBy("session").rowsBetween(Window.unboundedPreceding, -1)
+    return tagged.select("sid", "date", F.last("t", ignorenulls=True).over(w).alias("t0"), "reported")
 
 
 def drifted_growth(weights: DataFrame, periods: DataFrame, px: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ def backtest_returns(periods: DataFrame, growth: DataFrame, costs: DataFrame) ->
     within = Window.partitionBy("sid", "t0").orderBy("date")
     gross_g = total.select("sid", "date", (F.try_divide(F.col("g_sum"), F.coalesce(F.lag("g_sum").over(within), F.lit(1.0))) - 1)
                            .alias("gross"))
-    rows = periods.select("sid", "date").join(gross_g, ["sid", "date"], "left") \
+    rows = periods.filter("reported").select("sid", "date").join(gross_g, ["sid", "date"], "left") \
         .join(costs.select("sid", F.col("trade_date").alias("date"), "cost"), ["sid", "date"], "left")
     gross = F.coalesce(F.col("gross"), F.lit(0.0))
     ret = (F.lit(1.0) + gross) * (F.lit(1.0) - F.coalesce(F.col("cost"), F.lit(0.0))) - 1

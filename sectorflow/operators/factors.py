@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.functions.columns import zscore
+from sectorflow.functions.columns import price_return, safe_ratio_return, zscore
 from sectorflow.operators.calendar import SessionCalendar, dense_panel
 from sectorflow.operators.indicators import momentum_column, one_session_return, volatility_column
 from sectorflow.sources.fundamentals import fundamentals_asof
@@ -60,9 +60,11 @@ def ticker_sectors(instruments: DataFrame) -> DataFrame:
 
 def raw_factors(closes: DataFrame, tickers: DataFrame, calendar: SessionCalendar, spark: SparkSession,
                 fundamentals: DataFrame | None = None, price_keys: DataFrame | None = None,
-                tail: int | None = None, keep_dates: DataFrame | None = None) -> DataFrame:
+                tail: int | None = None, keep_dates: DataFrame | None = None, ahead: int | None = None) -> DataFrame:
     """Per ticker and session: close, m3, m6, m12, accel, vol63, vol21, closes in the last year, value.
 
+    ``ahead`` adds the return over so many sessions after each one, as ``ahead``.
+
     ``tail`` limits the panel to the last sessions needed for values at the
     latest of them (use ``LOOKBEHIND``), so a snapshot does not process the
     whole history. ``keep_dates`` (a ``date`` column, at most one row per
@@ -84,7 +86,8 @@ def raw_factors(closes: DataFrame, tickers: DataFrame, calendar: SessionCalendar
         momentum_column(M6).alias("m6"), momentum_column(M12).alias("m12"),
         (F.col("m3") - F.lag("m3", M3).over(w)).alias("accel"),
         volatility_column(M3).alias("vol63"), volatility_column(21).alias("vol21"),
-        F.count("close").over(year).alias("closes_year"))
+        F.count("close").over(year).alias("closes_year"),
+        *([] if ahead is None else [price_return(F.lead("close", ahead).over(w), F.col("close")).alias("ahead")]))
     if keep_dates is not None:
         keep_dates = F.broadcast(keep_dates.select("date").distinct())
         raw = raw.join(keep_dates, "date", "left_semi")
@@ -213,7 +216,6 @@ def recent_return(closes: DataFrame, calendar: SessionCalendar, sessions: int =
     if len(dates) <= sessions:
         return closes.select("ticker").distinct().withColumn("recent_return", F.lit(None).cast("double"))
     latest, base = dates[-1], dates[-1 - sessions]
-    from sectorflow.functions.columns import safe_ratio_return
     picked = closes.filter(F.col("date").isin(latest, base)).groupBy("ticker").agg(
         F.max(F.when(F.col("date") == F.lit(latest), F.col("close"))).alias("hi"),
         F.max(F.when(F.col("date") == F.lit(base), F.col("close"))).alias("lo"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.functions.columns import nan_to_null, safe_ratio_return
+from sectorflow.functions.columns import price_return, safe_ratio_return
 from sectorflow.operators.calendar import SessionCalendar, check_lookback, dense_panel
 from sectorflow.sources.bars import close_column
 
@@ -45,7 +45,7 @@ def anchored_returns(bars: DataFrame, base: dt.date | None, latest: dt.date | No
         F.max_by(F.when(is_hi, F.col("px")), F.when(is_hi, F.col("ingested_at"))).alias("hi"),
         F.max_by(F.when(is_lo, F.col("px")), F.when(is_lo, F.col("ingested_at"))).alias("lo"))
     return per_ticker.select(
-        "ticker", safe_ratio_return(nan_to_null("hi"), nan_to_null("lo")).alias("trailing_return"))
+        "ticker", price_return(F.col("hi"), F.col("lo")).alias("trailing_return"))
 
 
 def trailing_return(bars: DataFrame, lookback: int = 63, period: str | None = "1y",

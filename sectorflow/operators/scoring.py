@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.functions.columns import nan_to_null, rank_desc_nulls_last, safe_ratio_return, zscore
+from sectorflow.functions.columns import price_return, rank_desc_nulls_last, zscore
 from sectorflow.operators.calendar import SessionCalendar, check_lookback
 from sectorflow.operators.returns import trailing_return
 from sectorflow.sources.bars import close_column
@@ -23,6 +23,11 @@ from sectorflow.sources.universe import sector_filter
 AGGS = ("mean", "median")
 
 
+def check_aggregate(agg: str) -> None:
+    if agg not in AGGS:
+        raise ValueError(f"sectors are aggregated by one of {', '.join(AGGS)}, not {agg!r}")
+
+
 def universe_returns(universe_rows: DataFrame, returns: DataFrame) -> DataFrame:
     """Every fund-list row with its ticker's trailing return (NULL when unpriced)."""
     return universe_rows.join(returns, "ticker", "left") \
@@ -37,8 +42,7 @@ def scored_rows(universe_rows: DataFrame, returns: DataFrame, keys=()) -> DataFr
 
 def sector_aggregate(rows: DataFrame, agg: str = "mean", keys=()) -> DataFrame:
     """Mean or exact median of the non-null returns per sector (and keys)."""
-    if agg not in AGGS:
-        raise ValueError("agg must be 'mean' or 'median'")
+    check_aggregate(agg)
     fn = F.avg if agg == "mean" else F.median
     return rows.groupBy(*keys, "sector").agg(fn("trailing_return").alias("trailing_return"))
 
@@ -92,8 +96,7 @@ def sector_scores(universe_rows: DataFrame, bars: DataFrame, lookback: int = 63,
 
     Sorted by rank, then sector.
     """
-    if agg not in AGGS:
-        raise ValueError("agg must be 'mean' or 'median'")
+    check_aggregate(agg)
     returns = trailing_return(bars, lookback, period, as_of, calendar,
                               tickers=universe_rows.select("ticker"))
     return score_sectors(universe_rows, returns, agg).orderBy("rank", "sector")
@@ -129,15 +132,22 @@ def multi_anchor_returns(bars: DataFrame, anchors: DataFrame, key_col: str, key_
     return per.select(
         F.col("key").cast(key_type).alias(key_col), "ticker",
         F.when((F.col("has_hi") > 0) & (F.col("has_lo") > 0),
-               safe_ratio_return(nan_to_null("hi"), nan_to_null("lo"))).alias("trailing_return"))
+               price_return(F.col("hi"), F.col("lo"))).alias("trailing_return"))
+
 
+def scores_by_key(spark: SparkSession, universe_rows: DataFrame, returns: DataFrame, keys: list[str],
+                  agg: str = "mean") -> DataFrame:
+    """Sector rows ``key, sector, trailing_return, zscore, rank`` for returns ``key, ticker, trailing_return``.
 
-def _per_key(universe_rows: DataFrame, key_col: str, keys: list) -> DataFrame:
-    """Repeat each fund-list row once per key (a short literal list), so every
-    key scores the same sector set even where no return exists."""
-    if not keys:
-        return universe_rows.withColumn(key_col, F.lit(None).cast("string")).limit(0)
-    return universe_rows.withColumn(key_col, F.explode(F.array(*keys)))
+    Every key scores every listed sector, also those without any return. Only
+    the distinct sectors are repeated for each key, not the fund list.
+    """
+    rows = sector_filter(universe_rows).filter(F.col("sector").isNotNull()).select("ticker", "sector")
+    found = sector_aggregate(rows.join(returns, "ticker"), agg, ("key",))
+    sectors = rows.agg(F.collect_set("sector"))
+    every = spark.createDataFrame([(k,) for k in keys], "key string").withColumn("sectors", sectors.scalar())
+    listed = every.select("key", F.explode("sectors").alias("sector")).join(found, ["key", "sector"], "left")
+    return with_rank(with_zscore(listed, ("key",)), ("key",)).select("key", "sector", "trailing_return", "zscore", "rank")
 
 
 def keyed_returns(spark: SparkSession, bars: DataFrame, calendar: SessionCalendar, specs,
@@ -166,12 +176,7 @@ def keyed_sector_scores(spark: SparkSession, universe_rows: DataFrame, bars: Dat
     zscore, rank`` with z-scores and ranks computed within each key.
     """
     returns, keys = keyed_returns(spark, bars, calendar, specs, period)
-    uni = _per_key(universe_rows, "key", [F.lit(k) for k in keys])
-    rows = scored_rows(uni, returns, ("key",))
-    sectors = sector_aggregate(rows, agg, ("key",))
-    scores = with_rank(with_zscore(sectors, ("key",)), ("key",)) \
-        .select("key", "sector", "trailing_return", "zscore", "rank")
-    return returns, scores
+    return returns, scores_by_key(spark, universe_rows, returns, keys, agg)
 
 
 def lookback_sweep(spark: SparkSession, universe_rows: DataFrame, bars: DataFrame,

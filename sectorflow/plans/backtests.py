@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sectorflow.operators import backtest as bt
 from sectorflow.operators import factors as fac
+from sectorflow.operators import relative
+from sectorflow.operators.relative import benchmark_tickers
+from sectorflow.operators.returns import simple_returns
 from sectorflow.operators.scoring import keyed_sector_scores
 from sectorflow.plans.factors import FactorInputs
 from sectorflow.session import checkpoint_root, fresh_folder
@@ -36,6 +39,7 @@ class StrategyBacktests:
             "lookback", "w_momentum", "w_accel", "w_vol", "w_value", "start_date", "end_date")
         self.signals = bt.calendar_signals(self.inputs.calendar, spark)
         self.dates = bt.rebalance_dates(self.plans, self.signals)
+        self.most = self.plans.agg(F.max("top_k")).first()[0]
 
     def rebalance_dates(self) -> DataFrame:
         return self.dates.select(F.col("sid").alias("strategy_id"), "signal_date", "trade_date")
@@ -50,7 +54,7 @@ class StrategyBacktests:
         scored = fac.cross_section(raw, ("date",))
         cand = dates.join(scored.withColumnRenamed("date", "signal_date"), "signal_date")
         cand = cand.withColumn("score", strategy_score())
-        return bt.top_k_weights(cand).select("sid", "signal_date", "trade_date", "ticker", "weight")
+        return bt.top_k_weights(cand, most=self.most).select("sid", "signal_date", "trade_date", "ticker", "weight")
 
     def _sector_weights(self) -> DataFrame:
         plans = self.plans.filter(F.col("score_source") == "sector")
@@ -62,7 +66,7 @@ class StrategyBacktests:
             self.spark, uni, self.inputs.bars, self.inputs.calendar,
             [(f"{lb}|{d.isoformat()}", d, lb) for lb, d in sorted(specs)], "mean", "1y")
         cand = dates.join(scores.withColumnRenamed("trailing_return", "score"), "key")
-        chosen = bt.top_k_weights(cand, name_col="sector")
+        chosen = bt.top_k_weights(cand, name_col="sector", most=self.most)
         members = uni.filter((F.col("type") == "sector") & F.col("sector").isNotNull()) \
             .select("sector", "ticker").distinct()
         live = returns.filter(F.col("trailing_return").isNotNull()).select("key", "ticker")
@@ -121,9 +125,17 @@ def strategy_backtests(spark: SparkSession, tables_dir: str, target: str | None
     out = job.run()
     dynamic = {"partitionOverwriteMode": "dynamic"}
     for name, frame in (("weights", job.weights()), ("returns", out["returns"]), ("metrics", out["metrics"])):
-        (frame.withColumnRenamed("sid", "strategy_id").write.mode("overwrite").options(**dynamic)
+        (frame.withColumnRenamed("sid", "strategy_id").repartition("strategy_id").write.mode("overwrite").options(**dynamic)
          .partitionBy("strategy_id").parquet(f"{target}/{name}"))
     metrics = spark.read.parquet(f"{target}/metrics")
     summary = job.strategies.select("strategy_id", "name").join(metrics, "strategy_id", "left")
     return summary.select("strategy_id", "name", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
                           "cagr", "max_drawdown", "vol", "sharpe", "turnover")
+
+
+def strategy_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored strategy's backtest beside every benchmark fund."""
+    job = StrategyBacktests(spark, tables_dir)
+    benchmarks = benchmark_tickers(universe(job.inputs.instruments))
+    returns = simple_returns(job.inputs.closes, benchmarks, job.inputs.calendar, spark)
+    return relative.strategy_vs_benchmark(job.run()["returns"], returns).withColumnRenamed("sid", "strategy_id")

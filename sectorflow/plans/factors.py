@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorflow.functions.columns import rank_desc_nulls_last
 from sectorflow.operators import factors as fac
 from sectorflow.operators.calendar import SessionCalendar
+from sectorflow.operators.forecast import fit_linear, forecast_column
+from sectorflow.session import checkpoint_root, fresh_folder
 from sectorflow.sources.bars import close_select
 from sectorflow.sources.tables import read_table
 
@@ -28,9 +31,9 @@ class FactorInputs:
         self.sector_tickers = fac.sector_tickers(self.instruments, self.bars)
 
     def raw(self, tickers: DataFrame | None = None, tail: int | None = None,
-            keep_dates: DataFrame | None = None) -> DataFrame:
+            keep_dates: DataFrame | None = None, ahead: int | None = None) -> DataFrame:
         return fac.raw_factors(self.closes, tickers if tickers is not None else self.sector_tickers,
-                               self.calendar, self.spark, self.fundamentals, self.closes, tail, keep_dates)
+                               self.calendar, self.spark, self.fundamentals, self.closes, tail, keep_dates, ahead)
 
     def scored(self, tail: int | None = None, weights=None) -> DataFrame:
         """Sector-fund cross-sections per session."""
@@ -77,3 +80,22 @@ def rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FactorInputs(spark, tables_dir).reasons()
+
+
+def return_forecast(spark: SparkSession, tables_dir: str, target: str | None = None, ahead: int = 21) -> DataFrame:
+    """Forecast each sector fund's return over the next sessions from what its score factors meant so far.
+
+    Writes the fitted intercept and weights (``term, weight``) to ``target``.
+    """
+    inputs = FactorInputs(spark, tables_dir)
+    predictors = ["momentum_z", "accel_z", "vol_z", "value_z"]
+    checkpoint_root(spark)
+    rows = fac.cross_section(inputs.raw(ahead=ahead)).select(
+        "ticker", "date", "momentum_z", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in predictors[1:]), "ahead").checkpoint()
+    weights = fit_linear(rows.filter("momentum_z is not null and ahead is not null"), predictors, "ahead")
+    spark.createDataFrame(list((weights or {}).items()), "term string, weight double").write.parquet(
+        target or fresh_folder(spark, "forecast-weights"))
+    latest = rows.filter(F.col("date") == F.lit(inputs.calendar.last)).withColumn("forecast", forecast_column(weights))
+    # One row per sector fund.
+    rank = rank_desc_nulls_last(F.col("forecast"), Window.partitionBy("date"))
+    return latest.select("ticker", F.col("date").alias("as_of"), "forecast", rank.alias("rank"))

@@ -62,6 +62,12 @@ def price_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_src.price_scan(bars, tickers, period="1y")
 
 
+def price_interval_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last year's weekly closes of every fund-list ticker."""
+    tickers = uni_src.universe_tickers(instruments_of(spark, tables_dir))
+    return bar_src.price_scan(bars_of(spark, tables_dir), tickers, period="1y", interval="1wk")
+
+
 def price_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date-by-ticker closes of the benchmarks and one unpriced symbol."""
     return reshape.price_matrix(bar_src.close_select(bars_of(spark, tables_dir)), ["BM1", "BM2", "BM3", "NA"])

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.operators import scoring
-from sectorflow.operators.calendar import SessionCalendar
+from sectorflow.operators import relative, scoring, signals
+from sectorflow.operators.calendar import SessionCalendar, dense_panel
 from sectorflow.operators.returns import trailing_return, trailing_return_in_window
 from sectorflow.plans.market import bars_of, instruments_of
-from sectorflow.sources.universe import universe
+from sectorflow.sources.bars import close_select
+from sectorflow.sources.universe import sector_filter, universe
 
 LOOKBACK = 63
 PERIOD = "1y"
@@ -85,3 +86,44 @@ def lookback_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     uni, bars = _inputs(spark, tables_dir)
     return scoring.score_history(spark, uni, bars, None, LOOKBACK, "mean", PERIOD)
+
+
+def leadership_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sector joined the top three, and how long it stayed."""
+    uni, bars = _inputs(spark, tables_dir)
+    calendar = SessionCalendar.from_bars(bars)
+    history = scoring.score_history(spark, uni, bars, None, LOOKBACK, "mean", PERIOD, calendar)
+    return signals.leadership_spells(history, scoring.week_end_sessions(calendar), spark)
+
+
+def signal_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the weekly scores told later returns, over 5, 21 and 63 sessions."""
+    uni, bars = _inputs(spark, tables_dir)
+    calendar = SessionCalendar.from_bars(bars)
+    history = scoring.score_history(spark, uni, bars, None, LOOKBACK, "mean", PERIOD, calendar)
+    return signals.signal_evaluation(spark, uni, bars, history, calendar)
+
+
+def score_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's scores as known that evening, beside the final ones."""
+    uni, bars = _inputs(spark, tables_dir)
+    calendar = SessionCalendar.from_bars(bars)
+    as_of_dates = scoring.week_end_sessions(calendar)
+    history = scoring.score_history(spark, uni, bars, as_of_dates, LOOKBACK, "mean", PERIOD, calendar)
+    return signals.score_revisions(spark, uni, bars, history, as_of_dates, LOOKBACK, PERIOD)
+
+
+def sector_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each sector's funds with positive momentum, on every session."""
+    uni, bars = _inputs(spark, tables_dir)
+    funds = sector_filter(uni).filter(F.col("sector").isNotNull()).select("ticker").distinct()
+    panel = dense_panel(close_select(bars), funds, SessionCalendar.from_bars(bars), spark)
+    return relative.sector_breadth(uni, panel)
+
+
+def benchmark_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sector's trailing return less each benchmark's over the same sessions."""
+    uni, bars = _inputs(spark, tables_dir)
+    returns = _ticker_returns(uni, bars)
+    benchmarks = relative.benchmark_tickers(uni).join(returns, "ticker", "left")
+    return relative.benchmark_relative(scoring.score_sectors(uni, returns), benchmarks)

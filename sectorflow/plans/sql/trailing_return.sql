@@ -11,7 +11,7 @@ anchors AS (
   SELECT (SELECT date FROM sessions WHERE s = n) AS hi,
          (SELECT date FROM sessions WHERE s = CASE WHEN n > 63 THEN n - 63 ELSE 1 END) AS lo
   FROM (SELECT max(s) AS n FROM sessions))
-SELECT t.ticker, ph.close / nullif(pl.close, 0) - 1 AS trailing_return
+SELECT t.ticker, nullif(ph.close, 0) / nullif(pl.close, 0) - 1 AS trailing_return
 FROM (SELECT DISTINCT ticker FROM daily_bars) t CROSS JOIN anchors a
 LEFT JOIN prices ph ON ph.ticker = t.ticker AND ph.date = a.hi
 LEFT JOIN prices pl ON pl.ticker = t.ticker AND pl.date = a.lo

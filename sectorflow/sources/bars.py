@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.columns import nan_to_null
+from sectorflow.functions.columns import month_start, nan_to_null, week_start
 from sectorflow.sources.periods import period_start
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
+# Intervals of price reads, and the first day of each.
+INTERVALS = {"1d": None, "1wk": week_start, "1mo": month_start}
 BAR_COLUMNS = ("ticker", "date", *PRICE_COLUMNS, "volume", "ingested_at")
 
 
@@ -86,14 +88,19 @@ def period_filter(prices: DataFrame, period: str, as_of: dt.date | None = None)
 
 
 def price_scan(bars: DataFrame, tickers, period: str | None = None,
-               start=None, end=None, as_of: dt.date | None = None) -> DataFrame:
+               start=None, end=None, as_of: dt.date | None = None, interval: str = "1d") -> DataFrame:
     """Stored closes for some tickers and a period or bounds.
 
+    ``interval`` is ``1d``, ``1wk`` or ``1mo``. Weeks and months are dated by
+    their first day and have the close of their latest row, even a NULL one.
+
     ``tickers`` is a list of symbols or a one-column DataFrame of them (or
     None for every ticker); a DataFrame is applied as a semi join so the
     list can be as large as the market. A period overrides explicit bounds.
     An empty list gives an empty result with the price schema.
     """
+    if interval not in INTERVALS:
+        raise ValueError(f"interval must be one of {', '.join(INTERVALS)}, not {interval!r}")
     prices = close_select(bars)
     if period is not None:
         if as_of is None:
@@ -101,15 +108,17 @@ def price_scan(bars: DataFrame, tickers, period: str | None = None,
         prices = period_filter(prices, period, as_of)
     else:
         prices = date_range_filter(prices, start, end)
-    if tickers is None:
-        return prices
     if isinstance(tickers, DataFrame):
         wanted = tickers.select(F.col(tickers.columns[0]).alias("ticker")).dropna().distinct()
-        return prices.join(wanted, "ticker", "left_semi")
-    tickers = [t for t in dict.fromkeys(tickers) if t is not None]
-    if not tickers:
-        return prices.limit(0)
-    return prices.filter(F.col("ticker").isin(tickers))
+        prices = prices.join(wanted, "ticker", "left_semi")
+    elif tickers is not None:
+        tickers = [t for t in dict.fromkeys(tickers) if t is not None]
+        prices = prices.filter(F.col("ticker").isin(tickers)) if tickers else prices.limit(0)
+    if INTERVALS[interval] is None:
+        return prices
+    first_day = INTERVALS[interval]("date")
+    return prices.groupBy("ticker", first_day.alias("start")).agg(F.max_by("close", "date").alias("close")) \
+        .select("ticker", F.col("start").alias("date"), "close")
 
 
 def _as_date(value) -> dt.date:
