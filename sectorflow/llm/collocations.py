@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorflow.llm.arrow_text import gather, mix, offsets_of, slices, text_of
+from sectorflow.llm.hash_filters import hash_filter, passes
 from sectorflow.llm.storage import written
 from sectorflow.sources.tables import read_table
 
@@ -38,8 +39,6 @@ REPORTED = 2000
 ABSORBED_PERCENT = 100
 # Words between two marked places on average.
 MARKED = 32
-# Places of the filter, as a power of two: 8 MB for each length of phrase.
-FILTER_BITS = 26
 UNKNOWN = "und"
 CHUNKS = "lang string, chunk string, last boolean, own int"
 _OVERLAP = MOST_WORDS - 1
@@ -117,9 +116,8 @@ class Phrases:
         seeds = pd.util.hash_array(self.langs.to_numpy(zero_copy_only=False), categorize=False)[self.row]
         at, keys = np.arange(len(self.words)), mix(seeds ^ self.words)
         for length, bits in enumerate(filters, 1):
-            places = keys >> np.uint64(64 - FILTER_BITS)
-            passes = (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 != 0
-            at, keys = at[passes], keys[passes]
+            frequent = passes(bits, keys)
+            at, keys = at[frequent], keys[frequent]
             yield length, at, keys
             # A longer phrase needs both its parts, one word apart in the same chunk.
             both = np.flatnonzero((np.diff(at) == 1) & (self.row[at[:-1]] == self.row[at[1:] + length - 1]))
@@ -144,14 +142,8 @@ def _filter(chunks: DataFrame, filters: list[np.ndarray], least_count: int) -> n
             keys, _, uses = phrases.counts(at, keys)
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "uses": uses})
 
-    counts = chunks.mapInArrow(hashed, "key bigint, uses bigint").groupBy("key").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least_count)
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    # Spark's bitmaps have 4096 bytes each, so their number is fixed as well.
-    parts = counts.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits"))
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in parts.collect():
-        bits[4096 * row["part"]:4096 * (row["part"] + 1)] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    counts = chunks.mapInArrow(hashed, "key bigint, uses bigint").groupBy("key").agg(F.sum("uses").alias("uses"))
+    return hash_filter(counts.where(F.col("uses") >= least_count))
 
 
 def frequent_phrases(chunks: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -20,3 +20,8 @@ def words(text: Column) -> Column:
     """Runs without ASCII white space, in order; none for a null text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \\t-\\r]+"))
+
+
+def named(frame: DataFrame) -> list[Column]:
+    """All columns by name, also where a name holds a dot."""
+    return [F.col(f"`{name}`") for name in frame.columns]

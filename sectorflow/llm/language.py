@@ -166,8 +166,10 @@ def with_language(docs: DataFrame, network: Network | None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language.
 
     Texts that are null or have no letter, and all texts without a trained
-    network, are ``und`` with score 0. Only the text is looked at.
+    network, are ``und`` with score 0. Only the text is looked at. Columns that
+    have these names already are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     names, columns = np.array([*network.languages, UNKNOWN]), docs.columns

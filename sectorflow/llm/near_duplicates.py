@@ -89,6 +89,7 @@ def _pairs_of_cells(rows: pa.Table, partners: int | None) -> Iterator[pa.RecordB
     sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, FINE_BINS)
     keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint32).reshape(-1, BANDS)
     own_key = rows.column("key").to_numpy().astype(np.uint32)
+    block = rows.column("block").to_numpy()
     # Row i meets the rows after it in its cell.
     last = np.searchsorted(cells, cells, side="right")
     counts = last - np.arange(len(cells)) - 1
@@ -99,7 +100,8 @@ def _pairs_of_cells(rows: pa.Table, partners: int | None) -> Iterator[pa.RecordB
         stop = max(start + 1, int(np.searchsorted(ends, before + PAIRS_AT_ONCE, side="right")))
         one = np.repeat(np.arange(start, stop), counts[start:stop])
         two = one + 1 + np.arange(len(one)) - np.repeat(ends[start:stop] - counts[start:stop] - before, counts[start:stop])
-        apart = components[one] != components[two]
+        # Rows of one block meet in a cell of their own, which has no block numbers.
+        apart = (components[one] != components[two]) & ((block[one] != block[two]) | (block[one] < 0))
         one, two = one[apart], two[apart]
         agreeing = np.zeros(len(one), np.int64)
         for i in range(0, len(one), COMPARED_AT_ONCE):
@@ -136,8 +138,9 @@ def _remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame,
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     dealt = members.join(split, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     cell = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    dealt = dealt.select("id", "component", "key", cell.alias("cell")).join(sets.select("id", "sketch", "keys"), "id")
-    return dealt.repartition("cell").sortWithinPartitions("cell").select("cell", "id", "component", "key", "sketch", "keys").mapInArrow(
+    block = F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own"))
+    dealt = dealt.select("id", "component", "key", cell.alias("cell"), block.alias("block")).join(sets.select("id", "sketch", "keys"), "id")
+    return dealt.repartition("cell").sortWithinPartitions("cell").select("cell", "id", "component", "key", "block", "sketch", "keys").mapInArrow(
         lambda batches: _likely_pairs(batches, partners), "a bigint, b bigint")
 
 

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.llm.expressions import let, words
+from sectorflow.llm.expressions import let, named, words
 from sectorflow.llm.storage import written
 from sectorflow.sources.tables import read_table
 
@@ -54,7 +54,11 @@ def repeated_window_words(hashes: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Add the counts that the rules use and ``base_failed``; a null or empty text counts as one without words."""
+    """Add the counts that the rules use and ``base_failed``; a null or empty text counts as one without words.
+
+    Columns that have these names already are replaced.
+    """
+    docs = docs.drop(*MEASURES, "base_failed")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
 
@@ -72,7 +76,7 @@ def measured(docs: DataFrame) -> DataFrame:
     found = found.withColumns({c: F.col(f"__{s}.{c}") for s, c in (
         ("words", "n_words"), ("words", "word_chars"), ("words", "n_repeat_words"), ("lines", "n_lines"), ("lines", "n_dup_lines"))})
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return found.withColumn("base_failed", failed).select(*docs.columns, *MEASURES, "base_failed")
+    return found.withColumn("base_failed", failed).select(*named(docs), *MEASURES, "base_failed")
 
 
 def _log_at_most(hits: Column, rows: Column, share: float) -> Column:
@@ -128,14 +132,16 @@ def judged(measured_docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
     """Add ``kept``: false if a base rule fails or a share is over its certified cutoff.
 
     A stratum without certified cutoffs, such as one with few labels, loses no
-    document beyond the base rules.
+    document beyond the base rules. A column ``kept`` that is there already is
+    replaced.
     """
+    measured_docs = measured_docs.drop("kept")
     over = F.lit(False)
     for rule, share in RULES.items():
         over = over | F.coalesce(F.expr(share) > F.col("__cutoffs")[rule], F.lit(False))
     cutoffs = cutoffs.select(F.col("stratum").alias("__stratum"), F.col("cutoffs").alias("__cutoffs"))
     joined = measured_docs.join(cutoffs, F.col(stratum).eqNullSafe(F.col("__stratum")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.when(F.col("base_failed"), False).otherwise(over)).select(*measured_docs.columns, "kept")
+    return joined.withColumn("kept", ~F.col("base_failed") & ~F.when(F.col("base_failed"), False).otherwise(over)).select(*named(measured_docs), "kept")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

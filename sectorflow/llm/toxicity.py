@@ -115,7 +115,10 @@ def with_severity(docs: DataFrame, model: Severity | None) -> DataFrame:
 
 
 def document_severity(spark: SparkSession, tables: str) -> DataFrame:
-    """Severity of every document: 0 clean, 1 toxic, 2 toxic and of low quality, as the labels have it."""
+    """Severity of every document.
+
+    The stored labels know two grades, clean and toxic, so there is one
+    threshold and the severity is the probability of being toxic.
+    """
     docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
-    grades = labels.select("doc_id", F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).when(F.col("toxic") == 0, 0).alias("grade"))
-    return with_severity(docs, fitted_severity(docs, grades))
+    return with_severity(docs, fitted_severity(docs, labels.select("doc_id", F.col("toxic").alias("grade"))))

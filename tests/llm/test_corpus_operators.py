@@ -208,12 +208,11 @@ def test_best_pieces_score_best_and_texts_come_back():
 
 
 def test_cascade_tells_all_hosts_apart(spark):
-    from pyspark.sql import functions as F
     hosts = [f"h{k}.example.com" for k in range(3000)]
     pages = spark.createDataFrame([(k, f"http://{h.upper()}/en/x?q#f") for k, h in enumerate(hosts)] + [(-1, None), (-2, "no address")], "page_id bigint, url string")
-    is_listed = F.col("host").rlike("^h[0-9]*7\\.")
+    blocked = spark.createDataFrame([(h,) for h in hosts if re.match(r"h\d*7\.", h)] * 2 + [("elsewhere.example.net",), (None,)], "host string")
     for parts in (5000, 1500):
-        rows = url_filters.with_verdict(pages, [("allow", "h17.example.com", "/en/")], is_listed, hosts_per_part=parts).collect()
+        rows = url_filters.with_verdict(pages, [("allow", "h17.example.com", "/en/")], blocked, hosts_per_part=parts).collect()
         assert len(rows) == 3002
         for r in rows:
             listed = bool(re.match(r"h\d*7\.", r["host"])) and r["host"] != "h17.example.com"
@@ -221,6 +220,29 @@ def test_cascade_tells_all_hosts_apart(spark):
             assert r["rule"] == ("h17.example.com/en/" if r["host"] == "h17.example.com" else None)
 
 
+def test_hosts_that_share_a_hash_are_told_apart(spark, monkeypatch):
+    """Two hosts, one of them listed, whose hash is the same on the first three levels."""
+    from pyspark.sql import functions as F
+    plain = url_filters.level_key
+    monkeypatch.setattr(url_filters, "level_key", lambda depth: F.lit(7).cast("bigint") if depth < 3 else plain(depth))
+    pages = spark.createDataFrame([(1, "http://a.example.com/"), (2, "http://b.example.com/")], "page_id bigint, url string")
+    rows = url_filters.with_verdict(pages, [], pages.selectExpr("'b.example.com' as host")).collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == {1: "allow", 2: "block"}
+
+
+def test_longest_fitting_rule_wins(spark):
+    # Made-up addresses: subdomains, upper case, a host that only ends alike, and paths that stop at ? or #.
+    cases = {"http://x.example.com/en/a": "example.com/en/", "HTTP://WWW.Example.COM/en/?q=/de/": "www.example.com/en/", "http://www.example.com/de/": "com/",
+             "http://notexample.com/en/": "com/", "http://a.net/es/#x": "net/es/", "http://a.net/?/es/": None, "http://net/fr/": "net/fr/", "http://example.com": None,
+             "no address": None, None: None, "x://a.org/p?u=http://b.com/": None}
+    urls = list(cases)
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    rows = {urls[r["page_id"]]: r for r in url_filters.with_verdict(pages, url_filters.RULES, pages.selectExpr("'a.org' as host")).collect()}
+    assert {u: r["rule"] for u, r in rows.items()} == cases
+    assert (rows["http://a.net/es/#x"]["host"], rows["http://a.net/es/#x"]["path"]) == ("a.net", "/es/")
+    assert rows["x://a.org/p?u=http://b.com/"]["verdict"] == "block" and rows["http://example.com"]["verdict"] == "allow"
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
