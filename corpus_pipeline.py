@@ -12,13 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.llm import language, near_duplicates, packing, passages, quality
+from sectorflow.llm.expressions import named
 from sectorflow.llm.storage import written
 from sectorflow.sources.tables import read_table
 
-# Least probability of a text's language. Of 703 labelled good documents that training had not seen, the two below it have under
-# ten characters; in texts as short as that the score says little, so they stay.
+# Least probability of a text's language, less a margin that shrinks with the text: a few characters say little.
+# Of labelled good documents that training had not seen, none of ordinary length lies below it.
 LEAST_SCORE = 0.65
-SCORED_CHARACTERS = 20
+# Columns of documents that the stages below read.
+READ = ("doc_id", "text", "lang")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The columns that the stages read, and all others in one, so that none clashes with those that the stage adds."""
+    others = named(docs.drop(*READ))
+    return docs.select(*(c for c in READ if c in docs.columns), F.struct(F.lit(True).alias("__row"), *others).alias("__others"))
+
+
+def put_back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` in their order."""
+    return found.select(*(F.col(c) if c in READ else F.col("__others").getField(c).alias(c) for c in docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -29,22 +42,22 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     network = language.trained_network(docs)
     if network is None:
         return docs.where(F.col("text").rlike("\\p{L}"))
-    found = language.with_language(docs, network)
-    clear = (F.col("score") >= LEAST_SCORE) | (F.length("text") < SCORED_CHARACTERS)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & clear).select(*docs.columns)
+    found = language.with_language(set_aside(docs), network)
+    clear = F.col("score") + 1 / F.sqrt(F.length("text")) >= LEAST_SCORE
+    return put_back(found.where((F.col("lang_pred") != language.UNKNOWN) & clear), docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents that pass the base rules and the cutoffs certified on the labels."""
-    found = written(quality.measured(docs), "measures")
+    found = written(quality.measured(set_aside(docs)), "measures")
     cutoffs = quality.certified_cutoffs(found, read_table(spark, tables, "labels"))
-    return quality.judged(found, cutoffs).where("kept").select(*docs.columns)
+    return put_back(quality.judged(found, cutoffs).where("kept"), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     gone = near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*named(docs))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
