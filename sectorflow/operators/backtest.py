@@ -151,7 +151,7 @@ def backtest_returns(periods: DataFrame, growth: DataFrame, costs: DataFrame) ->
     within = Window.partitionBy("sid", "t0").orderBy("date")
     gross_g = total.select("sid", "date", (F.try_divide(F.col("g_sum"), F.coalesce(F.lag("g_sum").over(within), F.lit(1.0))) - 1)
                            .alias("gross"))
-    rows = periods.filter("reported").select("sid", "date").join(gross_g, ["sid", "date"], "left") \
+    rows = periods.select("sid", "date").join(gross_g, ["sid", "date"], "left") \
         .join(costs.select("sid", F.col("trade_date").alias("date"), "cost"), ["sid", "date"], "left")
     gross = F.coalesce(F.col("gross"), F.lit(0.0))
     ret = (F.lit(1.0) + gross) * (F.lit(1.0) - F.coalesce(F.col("cost"), F.lit(0.0))) - 1
@@ -198,6 +198,6 @@ def run_backtest(spark: SparkSession, plans: DataFrame, weights: DataFrame, trad
     # checkpoint in the shared folder cuts the lineage so neither recomputes it.
     growth = drifted_growth(weights, periods, px).checkpoint()
     costs = turnover_costs(weights, trades, plans, growth)
-    returns = backtest_returns(periods, growth, costs)
+    returns = backtest_returns(periods.filter("reported"), growth, costs)
     metrics = backtest_metrics(returns, costs)
     return {"turnover": costs, "returns": returns, "metrics": metrics}

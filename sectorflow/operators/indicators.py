@@ -67,14 +67,17 @@ def volatility(panel: DataFrame, n: int = 63) -> DataFrame:
 
 
 def panel_of(closes: DataFrame, calendar: SessionCalendar, spark: SparkSession,
-             tail: int | None = None) -> DataFrame:
+             tail: int | None = None, tickers: DataFrame | None = None) -> DataFrame:
     """Dense panel of every ticker in ``closes``; ``tail`` keeps only the last sessions.
 
+    ``tickers`` lists them where a cheaper source is at hand than the merged
+    closes, such as the bars they come from.
+
     With ``tail`` the calendar and the closes are both cut before the
     panel is built, so a snapshot never touches the whole history. Tickers
     without a bar in these sessions keep their place in the panel.
     """
-    tickers = closes.select("ticker").distinct()
+    tickers = closes.select("ticker").distinct() if tickers is None else tickers
     if tail is not None:
         dates = calendar.dates[-tail:]
         calendar = SessionCalendar(dates)
@@ -146,7 +149,8 @@ SNAPSHOT_KEYS = ("SMA_50", "EMA_20", "RSI_14", "MACD_12_26_9", "MACD_SIGNAL_12_2
                  "MACD_HIST_12_26_9", "MOM_63", "VOL_63", "RET_1")
 
 
-def indicator_snapshot(closes: DataFrame, calendar: SessionCalendar, spark: SparkSession) -> DataFrame:
+def indicator_snapshot(closes: DataFrame, calendar: SessionCalendar, spark: SparkSession,
+                       tickers: DataFrame | None = None) -> DataFrame:
     """``ticker, as_of, indicators``: the standard indicators at the latest session.
 
     Window indicators use only the last 64 sessions; the recursive ones need
@@ -154,7 +158,8 @@ def indicator_snapshot(closes: DataFrame, calendar: SessionCalendar, spark: Spar
     pads over gaps with the latest earlier close.
     """
     as_of = calendar.last
-    tail = panel_of(closes, calendar, spark, tail=64)
+    tickers = closes.select("ticker").distinct() if tickers is None else tickers
+    tail = panel_of(closes, calendar, spark, tail=64, tickers=tickers)
     win = tail.withColumn("ret", one_session_return()).select(
         "ticker", "date",
         sma_column(50).alias("SMA_50"), momentum_column(63).alias("MOM_63"),
@@ -171,8 +176,8 @@ def indicator_snapshot(closes: DataFrame, calendar: SessionCalendar, spark: Spar
         F.max_by(F.when(F.col("date") <= F.lit(prev), F.col("close")),
                  F.when(F.col("date") <= F.lit(prev), F.col("date"))).alias("p_prev"))
     ret1 = padded.select("ticker", safe_ratio_return(F.col("p_now"), F.col("p_prev")).alias("RET_1"))
-    tickers = closes.select("ticker").distinct()
-    joined = tickers.join(win, "ticker", "left").join(rec, "ticker", "left").join(ret1, "ticker", "left")
+    # The panel has every ticker.
+    joined = win.join(rec, "ticker", "left").join(ret1, "ticker", "left")
     entries = []
     for k in SNAPSHOT_KEYS:
         entries += [F.lit(k), F.nanvl(F.col(k), F.lit(None).cast("double"))]
@@ -180,7 +185,7 @@ def indicator_snapshot(closes: DataFrame, calendar: SessionCalendar, spark: Spar
 
 
 def chart_series(closes: DataFrame, calendar: SessionCalendar, spark: SparkSession,
-                 sessions: int = 126, sma_n: int = 50, ema_n: int = 20) -> DataFrame:
+                 sessions: int = 126, sma_n: int = 50, ema_n: int = 20, tickers: DataFrame | None = None) -> DataFrame:
     """``ticker, points``: the last ``sessions`` sessions with SMA and EMA overlays.
 
     Overlays are computed on enough history to be defined at the first
@@ -191,7 +196,7 @@ def chart_series(closes: DataFrame, calendar: SessionCalendar, spark: SparkSessi
     if not dates:
         return closes.limit(0).select("ticker", F.array().alias("points"))
     start = dates[0]
-    panel = panel_of(closes, calendar, spark, tail=sessions + sma_n - 1)
+    panel = panel_of(closes, calendar, spark, tail=sessions + sma_n - 1, tickers=tickers)
     with_sma = panel.select("ticker", "date", "close", sma_column(sma_n).alias("sma")) \
         .filter(F.col("date") >= F.lit(start))
     rec = recursive_indicators(closes, emas=(ema_n,), rsis=(), macds=()) \

@@ -25,16 +25,24 @@ class FactorInputs:
         self.spark = spark
         self.bars = read_table(spark, tables_dir, "daily_bars")
         self.instruments = read_table(spark, tables_dir, "instruments")
-        self.fundamentals = read_table(spark, tables_dir, "fundamentals")
+        self.tables_dir = tables_dir
         self.closes = close_select(self.bars)
         self.calendar = SessionCalendar.from_bars(self.bars)
         self.sector_tickers = fac.sector_tickers(self.instruments, self.bars)
 
+    @property
+    def fundamentals(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "fundamentals")
+
     def raw(self, tickers: DataFrame | None = None, tail: int | None = None,
             keep_dates: DataFrame | None = None, ahead: int | None = None) -> DataFrame:
         return fac.raw_factors(self.closes, tickers if tickers is not None else self.sector_tickers,
                                self.calendar, self.spark, self.fundamentals, self.closes, tail, keep_dates, ahead)
 
+    def scored_prices(self) -> DataFrame:
+        """Cross-sections of the factors that prices alone give; factor data is not read."""
+        return fac.cross_section(fac.raw_factors(self.closes, self.sector_tickers, self.calendar, self.spark))
+
     def scored(self, tail: int | None = None, weights=None) -> DataFrame:
         """Sector-fund cross-sections per session."""
         return fac.cross_section(self.raw(tail=tail), ("date",), weights)
@@ -59,11 +67,11 @@ class FactorInputs:
 
 
 def momentum_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fac.momentum_zscores(FactorInputs(spark, tables_dir).scored())
+    return fac.momentum_zscores(FactorInputs(spark, tables_dir).scored_prices())
 
 
 def acceleration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fac.acceleration(FactorInputs(spark, tables_dir).scored())
+    return fac.acceleration(FactorInputs(spark, tables_dir).scored_prices())
 
 
 def composite_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,46 +10,45 @@ from sectorflow.sources.bars import close_select
 from sectorflow.sources.tables import read_table
 
 
-def _closes(spark: SparkSession, tables_dir: str):
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker with bars on every session."""
     bars = read_table(spark, tables_dir, "daily_bars")
-    return close_select(bars), SessionCalendar.from_bars(bars)
+    return ind.panel_of(close_select(bars), SessionCalendar.from_bars(bars), spark, tickers=bars.select("ticker").distinct())
+
+
+def _closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return close_select(read_table(spark, tables_dir, "daily_bars"))
 
 
 def sma(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, cal = _closes(spark, tables_dir)
-    return ind.sma(ind.panel_of(closes, cal, spark), 50)
+    return ind.sma(_panel(spark, tables_dir), 50)
 
 
 def momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, cal = _closes(spark, tables_dir)
-    return ind.momentum(ind.panel_of(closes, cal, spark), 63)
+    return ind.momentum(_panel(spark, tables_dir), 63)
 
 
 def volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, cal = _closes(spark, tables_dir)
-    return ind.volatility(ind.panel_of(closes, cal, spark), 63)
+    return ind.volatility(_panel(spark, tables_dir), 63)
 
 
 def ema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, _ = _closes(spark, tables_dir)
-    return ind.ema(closes, 20)
+    return ind.ema(_closes(spark, tables_dir), 20)
 
 
 def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, _ = _closes(spark, tables_dir)
-    return ind.rsi(closes, 14)
+    return ind.rsi(_closes(spark, tables_dir), 14)
 
 
 def macd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, _ = _closes(spark, tables_dir)
-    return ind.macd(closes, 12, 26, 9)
+    return ind.macd(_closes(spark, tables_dir), 12, 26, 9)
 
 
 def indicator_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, cal = _closes(spark, tables_dir)
-    return ind.indicator_snapshot(closes, cal, spark)
+    bars = read_table(spark, tables_dir, "daily_bars")
+    return ind.indicator_snapshot(close_select(bars), SessionCalendar.from_bars(bars), spark, bars.select("ticker").distinct())
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    closes, cal = _closes(spark, tables_dir)
-    return ind.chart_series(closes, cal, spark)
+    bars = read_table(spark, tables_dir, "daily_bars")
+    return ind.chart_series(close_select(bars), SessionCalendar.from_bars(bars), spark, tickers=bars.select("ticker").distinct())
