@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 
 from sectorflow.sources.periods import period_start
 
-# Largest calendar broadcast to executors; a century of daily sessions is
-# about 25,000 rows, so beyond this something other than days is in play and
-# the join falls back to a shuffle.
-MAX_BROADCAST_SESSIONS = 200_000
-
 
 def session_calendar(bars: DataFrame) -> DataFrame:
     """``date, session``: every distinct bar date, numbered 1, 2, ... ascending.
@@ -93,9 +88,8 @@ class SessionCalendar:
         return self.dates[i - 1] if i > 0 else None
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        """``date, session`` as a DataFrame, hinted for broadcast when within bounds."""
-        df = spark.createDataFrame([(d, i + 1) for i, d in enumerate(self.dates)], "date date, session int")
-        return F.broadcast(df) if len(self.dates) <= MAX_BROADCAST_SESSIONS else df
+        """``date, session`` as a DataFrame for broadcast joins; a century of sessions has some 25,000 rows."""
+        return F.broadcast(spark.createDataFrame([(d, i + 1) for i, d in enumerate(self.dates)], "date date, session int"))
 
 
 def check_lookback(lookback) -> int:
