@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from sectorflow.llm.arrow_text import gather, offsets_of, slices
 
 # Bytes of distinct parts and their ids that a task remembers; beyond it the memory starts anew.
-REMEMBERED = 24 << 20
+REMEMBERED = 96 << 20
 # Parts that go through the tokenizer as one string.
 TOGETHER = 256
 # Text that a task encodes at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 10 << 20
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
