@@ -104,13 +104,13 @@ def _periods(trades: DataFrame, calendar: SessionCalendar, spark: SparkSession,
 
 
 def drifted_growth(weights: DataFrame, periods: DataFrame, px: DataFrame) -> DataFrame:
-    """Per ``sid, date, t0, ticker``: ``w * px(date) / px(t0)`` for holdings set at ``t0``."""
+    """Per ``sid, date, t0, ticker``: ``w * px(date) / px(t0)`` for holdings set at ``t0``, as ``g``."""
     base = weights.join(px.select("ticker", F.col("date").alias("trade_date"), F.col("px").alias("px0")),
                         ["ticker", "trade_date"], "left")
     holdings = base.select("sid", F.col("trade_date").alias("t0"), "ticker", "weight", "px0")
     rows = periods.filter(F.col("t0").isNotNull()).join(holdings, ["sid", "t0"])
     rows = rows.join(px, ["ticker", "date"], "left")
-    return rows.select("sid", "date", "t0", "ticker", "weight",
+    return rows.select("sid", "date", "t0", "reported", "ticker", "weight",
                        (F.col("weight") * F.try_divide(F.col("px"), F.col("px0"))).alias("g"))
 
 
@@ -183,7 +183,7 @@ def backtest_metrics(returns: DataFrame, costs: DataFrame) -> DataFrame:
 
 def run_backtest(spark: SparkSession, plans: DataFrame, weights: DataFrame, trades: DataFrame,
                  closes: DataFrame, calendar: SessionCalendar) -> dict:
-    """Turnover, daily returns and metrics for weights already chosen.
+    """Turnover, daily returns, metrics and valued holdings for weights already chosen.
 
     ``plans``: ``sid, cost_bps, end_date`` (returns end at ``end_date``
     inclusive, NULL for the last session); ``weights``: ``sid, trade_date,
@@ -200,4 +200,4 @@ def run_backtest(spark: SparkSession, plans: DataFrame, weights: DataFrame, trad
     costs = turnover_costs(weights, trades, plans, growth)
     returns = backtest_returns(periods.filter("reported"), growth, costs)
     metrics = backtest_metrics(returns, costs)
-    return {"turnover": costs, "returns": returns, "metrics": metrics}
+    return {"turnover": costs, "returns": returns, "metrics": metrics, "growth": growth}

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sectorflow.operators import backtest as bt
 from sectorflow.operators import factors as fac
-from sectorflow.operators import relative
+from sectorflow.operators import relative, selection
+from sectorflow.operators.attribution import sector_attribution
+from sectorflow.operators.calendar import SessionCalendar
 from sectorflow.operators.relative import benchmark_tickers
 from sectorflow.operators.returns import simple_returns
 from sectorflow.operators.scoring import keyed_sector_scores
@@ -26,12 +28,12 @@ def strategy_score(prefix: str = "w_"):
 
 
 class StrategyBacktests:
-    """All stored strategies evaluated in one run."""
+    """All stored strategies, or other ones in the same form, evaluated in one run."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, only: list | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, only: list | None = None, strategies: DataFrame | None = None):
         self.spark = spark
         self.inputs = FactorInputs(spark, tables_dir)
-        self.strategies = read_table(spark, tables_dir, "strategies")
+        self.strategies = read_table(spark, tables_dir, "strategies") if strategies is None else strategies
         if only is not None:
             self.strategies = self.strategies.filter(F.col("strategy_id").isin(list(only)))
         self.plans = self.strategies.select(
@@ -39,7 +41,7 @@ class StrategyBacktests:
             "lookback", "w_momentum", "w_accel", "w_vol", "w_value", "start_date", "end_date")
         self.signals = bt.calendar_signals(self.inputs.calendar, spark)
         self.dates = bt.rebalance_dates(self.plans, self.signals)
-        self.most = self.plans.agg(F.max("top_k")).first()[0]
+        self.most, self.sources = self.plans.agg(F.max("top_k"), F.collect_set("score_source")).first()
 
     def rebalance_dates(self) -> DataFrame:
         return self.dates.select(F.col("sid").alias("strategy_id"), "signal_date", "trade_date")
@@ -81,7 +83,11 @@ class StrategyBacktests:
             checkpoint_root(self.spark)
             # Weights are small but expensive (the whole factor panel); a reliable
             # checkpoint keeps later stages from recomputing them.
-            self._weights = self._ticker_weights().unionByName(self._sector_weights()).checkpoint()
+            # Without ticker strategies, factors are not computed at all.
+            chosen = self._sector_weights()
+            if "ticker" in self.sources:
+                chosen = self._ticker_weights().unionByName(chosen)
+            self._weights = chosen.checkpoint()
         return self._weights
 
     def run(self) -> dict:
@@ -139,3 +145,20 @@ def strategy_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     benchmarks = benchmark_tickers(universe(job.inputs.instruments))
     returns = simple_returns(job.inputs.closes, benchmarks, job.inputs.calendar, spark)
     return relative.strategy_vs_benchmark(job.run()["returns"], returns).withColumnRenamed("sid", "strategy_id")
+
+
+def strategy_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sector gave to every stored strategy's return, and how heavily it was held."""
+    job = StrategyBacktests(spark, tables_dir)
+    run = job.run()
+    return sector_attribution(run["growth"], run["returns"], fac.ticker_sectors(job.inputs.instruments)) \
+        .withColumnRenamed("sid", "strategy_id")
+
+
+def walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sector strategy's settings that each month's past would have picked, and what they then earned."""
+    start = SessionCalendar.from_bars(read_table(spark, tables_dir, "daily_bars")).dates[:1]
+    candidates = selection.candidate_strategies(spark, start[0] if start else None)
+    job = StrategyBacktests(spark, tables_dir, strategies=candidates)
+    settings = candidates.select(F.col("strategy_id").alias("sid"), *selection.SETTINGS)
+    return selection.walk_forward(job.run()["returns"], settings)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.operators import relative, scoring, signals
+from sectorflow.operators import relative, scoring, sector_fit as fit, signals
 from sectorflow.operators.calendar import SessionCalendar, dense_panel
+from sectorflow.operators.factors import sector_tickers
+from sectorflow.operators.indicators import panel_of
 from sectorflow.operators.returns import trailing_return, trailing_return_in_window
 from sectorflow.plans.market import bars_of, instruments_of
 from sectorflow.sources.bars import close_select
@@ -127,3 +129,14 @@ def benchmark_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns = _ticker_returns(uni, bars)
     benchmarks = relative.benchmark_tickers(uni).join(returns, "ticker", "left")
     return relative.benchmark_relative(scoring.score_sectors(uni, returns), benchmarks)
+
+
+def sector_fit(spark: SparkSession, tables_dir: str, sessions: int = 252) -> DataFrame:
+    """Which sector each fund moved with over the latest year, beside the one it is listed in."""
+    instruments, bars = instruments_of(spark, tables_dir), bars_of(spark, tables_dir)
+    calendar = SessionCalendar.from_bars(bars)
+    funds = sector_tickers(instruments, bars)
+    closes = close_select(bars.join(funds, "ticker", "left_semi"))
+    panel = panel_of(closes, calendar, spark, tail=sessions + 1, tickers=funds)
+    first = calendar.dates[-sessions:][0] if calendar.dates else None
+    return fit.sector_fit(panel, fit.clean_labels(universe(instruments)), first)
