@@ -62,6 +62,11 @@ def zscore(value: Column, mu: Column, sigma: Column, zero_nulls: bool) -> Column
     return F.when(degenerate, on_degenerate).otherwise((value - mu) / sigma)
 
 
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: correlation of two columns without nulls; NULL if one never varies, where ``corr`` would fail."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def rank_desc_nulls_last(value: Column, window) -> Column:
     """1 + number of strictly greater non-null values; NULLs rank N + 1.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.columns import SIGMA_EPSILON, strip_unicode
+from sectorflow.functions.columns import SIGMA_EPSILON, correlation, strip_unicode
 from sectorflow.operators.indicators import one_session_return
 from sectorflow.sources.universe import sector_filter
 
@@ -35,7 +35,7 @@ def sector_fit(panel: DataFrame, labels: DataFrame, since, least: int = 63) -> D
     pairs = returns.join(groups, "date").select("ticker", "label", member.alias("member"), "r", others.alias("m")).filter("m is not null")
     varies = lambda c: F.max(c) - F.min(c) > SIGMA_EPSILON
     fits = pairs.groupBy("ticker", "label", "member").agg(
-        F.when((F.count(F.lit(1)) >= least) & varies("r") & varies("m"), F.corr("r", "m")).alias("corr")).filter("corr is not null")
+        F.when((F.count(F.lit(1)) >= least) & varies("r") & varies("m"), correlation("r", "m")).alias("corr")).filter("corr is not null")
     best = fits.groupBy("ticker").agg(
         F.max(F.when(F.col("member"), F.col("corr"))).alias("listed_corr"),
         F.min(F.struct((-F.col("corr")).alias("down"), "label", "corr")).alias("best"))

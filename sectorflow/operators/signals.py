@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.functions.columns import price_return
+from sectorflow.functions.columns import correlation, price_return
 from sectorflow.operators.calendar import SessionCalendar
 from sectorflow.operators.scoring import multi_anchor_returns, scores_by_key, sector_aggregate, week_end_sessions
 from sectorflow.sources.bars import close_column
@@ -75,7 +75,7 @@ def signal_evaluation(spark: SparkSession, universe_rows: DataFrame, bars: DataF
     ordered = F.sort_array(F.collect_list(F.struct((-F.col("signal")).alias("down"), "sector", "later")))
     mean = lambda part: F.aggregate(part, F.lit(0.0), lambda total, x: total + x["later"]) / SIDE
     found = both.groupBy("key").agg(
-        F.count(F.lit(1)).alias("sectors"), F.when(differ, F.corr("by_signal", "by_later")).alias("rank_ic"), ordered.alias("ordered"))
+        F.count(F.lit(1)).alias("sectors"), F.when(differ, correlation("by_signal", "by_later")).alias("rank_ic"), ordered.alias("ordered"))
     spread = F.when(F.col("sectors") >= 2 * SIDE, mean(F.slice("ordered", 1, SIDE)) - mean(F.slice("ordered", -SIDE, SIDE)))
     return tested.join(found, "key", "left").select(
         "as_of", "horizon", F.coalesce("sectors", F.lit(0)).cast("bigint").alias("sectors"),
@@ -83,31 +83,38 @@ def signal_evaluation(spark: SparkSession, universe_rows: DataFrame, bars: DataF
         F.when(F.col("rank_ic").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "rank_ic"))).alias("rank_ic"), spread.alias("spread"))
 
 
-def known_returns(spark: SparkSession, bars: DataFrame, as_of_dates: list[dt.date], lookback: int = 63,
-                  period: str | None = "1y") -> DataFrame:
-    """``key, ticker, trailing_return`` as a run on the evening of each as-of date saw them; ``key`` is the date.
+def returns_as_seen(spark: SparkSession, bars: DataFrame, runs: list[tuple[str, int, dt.date | None]], lookback: int = 63,
+                    period: str | None = "1y") -> DataFrame:
+    """``key, ticker, trailing_return`` as each run saw them.
 
-    Two times count for every bar: its session, and when it arrived. A run sees
-    what had arrived before midnight UTC, and takes sessions, the latest date
-    and prices from those bars alone.
+    A run is ``(key, time in microseconds UTC, last session or None)``. Two times
+    count for every bar: its session, and when it arrived. A run sees what had
+    arrived before it, and takes sessions, the latest date and prices from those
+    bars alone.
     """
     arrived = F.unix_micros("ingested_at")
     seen = sorted(tuple(r) for r in bars.groupBy("date").agg(F.min(arrived)).collect())
     anchors = []
-    for a in as_of_dates:
-        midnight = ((a - dt.date(1970, 1, 1)).days + 1) * _DAY
-        sessions = SessionCalendar(tuple(d for d, first in seen if d <= a and first < midnight))
+    for key, moment, last in runs:
+        sessions = SessionCalendar(tuple(d for d, first in seen if first < moment and (last is None or d <= last)))
         for role, day in zip(("lo", "hi"), sessions.anchors(lookback, period) or ()):
-            anchors.append((a.isoformat(), role, day, midnight))
+            anchors.append((key, role, day, moment))
     days = sorted({x[2] for x in anchors})
-    anchors = F.broadcast(spark.createDataFrame(anchors, "key string, role string, date date, midnight bigint"))
+    anchors = F.broadcast(spark.createDataFrame(anchors, "key string, role string, date date, moment bigint"))
     prices = bars.filter(F.col("date").isin(days)).select("ticker", "date", F.col(close_column(bars)).alias("px"), arrived.alias("arrived"))
-    known = prices.join(anchors, "date").filter("arrived < midnight")
+    known = prices.join(anchors, "date").filter("arrived < moment")
     price = lambda role: F.max_by(F.when(F.col("role") == role, F.col("px")), F.when(F.col("role") == role, F.col("arrived")))
     return known.groupBy("key", "ticker").agg(price("hi").alias("hi"), price("lo").alias("lo")) \
         .select("key", "ticker", price_return(F.col("hi"), F.col("lo")).alias("trailing_return"))
 
 
+def known_returns(spark: SparkSession, bars: DataFrame, as_of_dates: list[dt.date], lookback: int = 63,
+                  period: str | None = "1y") -> DataFrame:
+    """Returns as a run at the end of each as-of date, at midnight UTC, saw them; ``key`` is the date."""
+    runs = [(a.isoformat(), ((a - dt.date(1970, 1, 1)).days + 1) * _DAY, a) for a in as_of_dates]
+    return returns_as_seen(spark, bars, runs, lookback, period)
+
+
 def score_revisions(spark: SparkSession, universe_rows: DataFrame, bars: DataFrame, history: DataFrame,
                     as_of_dates: list[dt.date], lookback: int = 63, period: str | None = "1y") -> DataFrame:
     """Each as-of date's scores as known that evening beside the final ones in ``history``.

@@ -62,6 +62,15 @@ def test_rank_correlation_with_ties(spark):
     assert row["spread"] == pytest.approx((0.10 + 0.05 + 0.20) / 3 - (0.05 - 0.10 + 0.00) / 3)
 
 
+def test_equal_scores_have_no_rank_correlation(spark):
+    days = weekdays(10)
+    closes = bars(spark, {t: {d: 100.0 + i * n for i, d in enumerate(days)} for n, t in enumerate(("AAA", "BBB", "CCC"))})
+    funds = universe(spark, [(t, t, t, "sector") for t in ("AAA", "BBB", "CCC")])
+    history = spark.createDataFrame([(days[4], t, 0.0) for t in ("AAA", "BBB", "CCC")], "as_of date, sector string, trailing_return double")
+    row = signals.signal_evaluation(spark, funds, closes, history, SessionCalendar(tuple(days)), (5,)).first()
+    assert (row["sectors"], row["rank_ic"], row["spread"]) == (3, None, None)
+
+
 def test_late_bars_change_final_scores_only(spark):
     days, draw = weekdays(15), random.Random(4)
     rows, evening = [], lambda d, late=0: dt.datetime.combine(d, dt.time(22)) + dt.timedelta(days=late)
