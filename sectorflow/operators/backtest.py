@@ -25,6 +25,15 @@ from sectorflow.operators.calendar import SessionCalendar, dense_panel
 YEAR = 252
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are about to grow into many over all shuffle partitions.
+
+    Adaptive execution sizes tasks by the rows they read, and would put a short
+    list of strategies into one task, with all their sessions and holdings.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def calendar_signals(calendar: SessionCalendar, spark: SparkSession) -> DataFrame:
     """``rebalance_period, signal_date, trade_date`` for weekly and monthly periods.
 
@@ -88,19 +97,23 @@ def _periods(trades: DataFrame, calendar: SessionCalendar, spark: SparkSession,
 
     A signal on the last day trades a session later. Holdings are valued up to
     that trade too, so that it is measured against what was held; such a session
-    is not ``reported``. Each strategy lists the numbers of its sessions, which
-    an equi-join with the calendar turns into dates.
+    is not ``reported``. Each trade lists the numbers of the sessions up to the
+    next one, which an equi-join with the calendar turns into dates; only the
+    trades are sorted, never their sessions.
     """
     sessions = calendar.to_df(spark)
     numbered = trades.join(sessions.select(F.col("date").alias("trade_date"), "session"), "trade_date")
-    span = numbered.groupBy("sid").agg(F.min("session").alias("first"), F.max("session").alias("last_trade"))
     end = F.coalesce(F.col("end_date"), F.lit(calendar.last).cast("date"))
-    listed = span.select("sid", F.explode(F.sequence("first", F.lit(len(calendar)))).alias("session"), "last_trade")
-    dated = listed.join(sessions, "session").join(plans.select("sid", end.alias("stop")), "sid")
-    dated = dated.withColumn("reported", F.col("date") <= F.col("stop")).filter("reported or session <= last_trade")
-    tagged = dated.join(numbered.select("sid", "session", F.col("trade_date").alias("t")), ["sid", "session"], "left")
-    w = Window.partitionBy("sid").orderBy("session").rowsBetween(Window.unboundedPreceding, -1)
-    return tagged.select("sid", "date", F.last("t", ignorenulls=True).over(w).alias("t0"), "reported")
+    ended = numbered.join(plans.select("sid", end.alias("stop")), "sid")
+    w = Window.partitionBy("sid").orderBy("session")
+    spans = spread(ended, "sid").select(
+        "sid", "trade_date", "stop", F.col("session").alias("traded"), F.lead("session").over(w).alias("next"),
+        (F.col("session") + F.when(F.lag("session").over(w).isNull(), 0).otherwise(1)).alias("from"))
+    to = F.coalesce("next", F.lit(len(calendar)))
+    listed = spans.withColumn("session", F.explode(F.when(F.col("from") <= to, F.sequence("from", to))))
+    dated = listed.join(sessions, "session").withColumn("reported", F.col("date") <= F.col("stop"))
+    return dated.filter("reported or next is not null or session = traded").select(
+        "sid", "date", F.when(F.col("session") > F.col("traded"), F.col("trade_date")).alias("t0"), "reported")
 
 
 def drifted_growth(weights: DataFrame, periods: DataFrame, px: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorflow.operators import backtest as bt
 from sectorflow.operators.calendar import SessionCalendar
@@ -111,3 +112,22 @@ def test_weights_sum_to_one(spark, tables):
     sums = job.weights().groupBy("sid", "signal_date").sum("weight").collect()
     assert sums
     assert all(math.isclose(r["sum(weight)"], 1.0, rel_tol=1e-12) for r in sums)
+
+
+def test_sessions_of_many_strategies_are_spread_over_tasks(spark):
+    """Each strategy's sessions, also where a trade falls on the last session or after the end."""
+    days = [dt.date(2025, 1, 1) + dt.timedelta(k) for k in range(60)]
+    traded = {sid: [days[k] for k in ({3, 20, 59} if sid % 2 else {sid % 60})] for sid in range(300)}
+    ends = {sid: [None, days[40], days[58]][sid % 3] for sid in traded}
+    trades = spark.createDataFrame([(sid, d) for sid, on in traded.items() for d in on], "sid long, trade_date date")
+    plans = spark.createDataFrame(list(ends.items()), "sid long, end_date date")
+    periods = bt._periods(trades, SessionCalendar(tuple(days)), spark, plans)
+    expected = set()
+    for sid, on in traded.items():
+        for d in days:
+            reported = d <= (ends[sid] or days[-1])
+            if min(on) <= d and (reported or d <= max(on)):
+                expected.add((sid, d, max((t for t in on if t < d), default=None), reported))
+    rows = periods.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == len(expected) and {tuple(r)[:4] for r in rows} == expected
+    assert len({r["task"] for r in rows}) > 4
