@@ -9,6 +9,7 @@ of the whole text.
 from __future__ import annotations
 
 import functools
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -22,8 +23,10 @@ from sectorflow.llm.arrow_text import gather, offsets_of, slices
 REMEMBERED = 96 << 20
 # Parts that go through the tokenizer as one string.
 TOGETHER = 256
+# Strings that the tokenizer takes at once. It returns far more than ids, about a hundred bytes a token.
+STRINGS = 64
 # Text that a task encodes at once.
-SLICE_BYTES = 10 << 20
+SLICE_BYTES = 4 << 20
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -113,6 +116,8 @@ class TextEncoder(PartEncoder):
     """Encodes by a byte-level tokenizer file of the tokenizers library."""
 
     def __init__(self, tokenizer_path: str):
+        # A Spark task has one core. More threads would save no time, and each would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -124,8 +129,10 @@ class TextEncoder(PartEncoder):
         self.opens_part[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
 
     def beginnings(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
+        found = []
+        for i in range(0, len(texts), STRINGS):
+            found += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts[i:i + STRINGS], add_special_tokens=False)]
+        return found
 
     def inner(self, parts: list[str]) -> list[np.ndarray]:
         return self.beginnings([f" {p}" for p in parts])
