@@ -14,7 +14,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``limit`` bytes of text, or one longer row."""
+    """Cut batches so that each part holds about ``limit`` bytes of text, or one longer row.
+
+    Arrow's memory goes back to the system after each batch: a Python worker lives on when its task ends, and would keep it.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -24,6 +27,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def text_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
