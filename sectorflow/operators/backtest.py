backtest_metrics: shuffle bars, not the panel of every session

Symptom: A backtest moved several times its input between tasks, most of it the dense price panel and the merged closes.
Evidence: On 5 MB of bars it wrote 31 MB of shuffle and read 35 MB. The panel was shuffled to join the closes and again for its windows, deliveries were merged twice, and held prices were shuffled once for each of two lookups.
Fix: The panel is now filled out from each ticker's own bars after one shuffle by ticker, a backtest with ticker strategies merges deliveries once and stores the closes, and both price lookups share one shuffle.
Effect: at 1 GB of input CPU 876 -> 754 s, shuffle 2.64 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.85 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 403 -> 185 MB; at 6 GB of input CPU 3031 -> 2980 s, shuffle 16.11 -> 10.98 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 5.25 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 702 -> 851 s, shuffle 2.64 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -86,7 +86,7 @@ def top_k_weights(candidates: DataFrame, k_col: str = "top_k", name_col: str = "
 def held_closes(closes: DataFrame, weights: DataFrame, calendar: SessionCalendar, spark: SparkSession) -> DataFrame:
     """Forward-filled closes of every ticker that is ever held: ``ticker, date, px``."""
     held = weights.select("ticker").distinct()
-    panel = dense_panel(closes.join(held, "ticker", "left_semi"), held, calendar, spark)
+    panel = dense_panel(closes, held, calendar, spark)
     w = Window.partitionBy("ticker").orderBy("session").rowsBetween(Window.unboundedPreceding, 0)
     return panel.select("ticker", "date", F.last("close", ignorenulls=True).over(w).alias("px"))
 
@@ -118,9 +118,9 @@ def _periods(trades: DataFrame, calendar: SessionCalendar, spark: SparkSession,
 
 def drifted_growth(weights: DataFrame, periods: DataFrame, px: DataFrame) -> DataFrame:
     """Per ``sid, date, t0, ticker``: ``w * px(date) / px(t0)`` for holdings set at ``t0``, as ``g``."""
-    base = weights.join(px.select("ticker", F.col("date").alias("trade_date"), F.col("px").alias("px0")),
-                        ["ticker", "trade_date"], "left")
-    holdings = base.select("sid", F.col("trade_date").alias("t0"), "ticker", "weight", "px0")
+    # Both lookups join the same columns under the same names, so prices are made and shuffled once.
+    base = weights.withColumnRenamed("trade_date", "date").join(px, ["ticker", "date"], "left")
+    holdings = base.select("sid", F.col("date").alias("t0"), "ticker", "weight", F.col("px").alias("px0"))
     rows = periods.filter(F.col("t0").isNotNull()).join(holdings, ["sid", "t0"])
     rows = rows.join(px, ["ticker", "date"], "left")
     return rows.select("sid", "date", "t0", "reported", "ticker", "weight",

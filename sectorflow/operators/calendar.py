@@ -104,23 +104,21 @@ def dense_panel(closes: DataFrame, tickers: DataFrame, calendar: SessionCalendar
                 spark: SparkSession) -> DataFrame:
     """Every ticker on every session: ``ticker, date, session, close`` (NULL without a bar).
 
-    Each ticker expands to the session numbers 1..N (N is the calendar
-    length, bounded by history), which are joined to the broadcast calendar
-    and then left-joined to the closes on ``(ticker, date)``. The panel is
-    the product the result has to contain, produced with equi-joins.
+    Each bar of a ticker is followed by the sessions up to its next bar, so only
+    the bars are shuffled, never the (larger) panel, and windows per ticker over
+    the panel need no shuffle of their own. ``tickers`` are distinct.
     """
-    n = len(calendar)
-    cal = calendar.to_df(spark)
-    # The ticker list is small in bytes, so adaptive execution would fold its
-    # shuffle into one partition and every per-ticker window over the panel
-    # would then run in a single task. Ranges of tickers over a fixed number
-    # of partitions keep the (much larger) panel and its windows spread out;
-    # a range partitioning by ticker also satisfies the per-ticker windows.
+    sessions = calendar.to_df(spark)
+    # Session 0 leads every ticker's bars; the sessions before its first bar follow it.
+    listed = tickers.select("ticker", F.lit(0).alias("priced"), F.lit(None).cast("double").alias("close"))
+    bars = closes.join(tickers, "ticker", "left_semi").join(sessions, "date").select("ticker", F.col("session").alias("priced"), "close")
+    # Few bars can make many rows, so the number of partitions is named: adaptive
+    # execution would size tasks by the bars they read.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = tickers.repartitionByRange(parts, "ticker") \
-        .select("ticker", F.explode(F.sequence(F.lit(1), F.lit(max(n, 1)))).alias("session"))
-    if n == 0:
-        cells = cells.limit(0)
-    cells = cells.join(cal, "session")
-    return cells.join(closes.select("ticker", "date", "close"), ["ticker", "date"], "left") \
-        .select("ticker", "date", "session", "close")
+    rows = listed.repartition(parts, "ticker").unionByName(bars.repartition(parts, "ticker"))
+    following = F.lead("priced").over(Window.partitionBy("ticker").orderBy("priced"))
+    spans = rows.withColumn("start", F.greatest("priced", F.lit(1))) \
+        .withColumn("end", F.greatest("priced", F.coalesce(following - 1, F.lit(len(calendar)))))
+    cells = spans.withColumn("session", F.explode(F.when(F.col("start") <= F.col("end"), F.sequence("start", "end"))))
+    return cells.join(sessions, "session").select(
+        "ticker", "date", "session", F.when(F.col("session") == F.col("priced"), F.col("close")).alias("close"))

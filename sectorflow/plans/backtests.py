@@ -92,6 +92,11 @@ class StrategyBacktests:
 
     def run(self) -> dict:
         if not hasattr(self, "_run"):
+            if "ticker" in self.sources:
+                # Factors and held prices both need the merged closes; deliveries are merged once.
+                folder = fresh_folder(self.spark, "closes")
+                self.inputs.closes.write.parquet(folder)
+                self.inputs.closes = self.spark.read.parquet(folder)
             trades = self.dates.select("sid", "trade_date")
             self._run = bt.run_backtest(self.spark, self.plans, self.weights(), trades,
                                         self.inputs.closes, self.inputs.calendar)

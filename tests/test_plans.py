@@ -52,6 +52,22 @@ def test_unused_columns_are_pruned(spark, tables):
         ["ticker:string,date:date,adj_close:double,ingested_at:timestamp"]
 
 
+def test_windows_over_the_panel_need_no_shuffle(spark, tables):
+    from sectorflow.operators.calendar import SessionCalendar
+    from sectorflow.operators.indicators import momentum, panel_of
+    from sectorflow.sources.bars import close_select
+    from sectorflow.sources.tables import read_table
+    bars = read_table(spark, tables, "daily_bars")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(momentum(panel_of(close_select(bars), SessionCalendar.from_bars(bars), spark)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above_the_panel = plan.split("Generate explode")[0]
+    assert "Window" in above_the_panel and "Exchange" not in above_the_panel
+
+
 def test_bar_tickers_are_reduced_before_the_semi_join(spark, tables):
     from sectorflow.operators import factors as fac
     from sectorflow.sources.tables import read_table

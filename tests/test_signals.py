@@ -189,6 +189,22 @@ def test_breadth_counts_each_fund_once_per_sector(spark):
     assert found["Energy", days[1]] == (1, 1, 1.0) and found["Empty", days[2]] == (0, 0, None)
 
 
+def test_the_panel_has_every_listed_ticker_on_every_session(spark):
+    days = weekdays(5)
+    closes = spark.createDataFrame(
+        [("AAA", days[0], 1.0), ("AAA", days[3], None), ("BBB", days[2], 2.0), ("CCC", days[4], 3.0), ("OTHER", days[1], 4.0), (None, days[1], 5.0)],
+        "ticker string, date date, close double")
+    listed = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",), ("NEW",), (None,)], "ticker string")
+    priced = {("AAA", days[0]): 1.0, ("BBB", days[2]): 2.0, ("CCC", days[4]): 3.0}
+    expected = sorted((str(t), d, i + 1, priced.get((t, d))) for t in ("AAA", "BBB", "CCC", "NEW", None) for i, d in enumerate(days))
+    found = dense_panel(closes, listed, SessionCalendar(tuple(days)), spark).collect()
+    assert sorted((str(r["ticker"]), r["date"], r["session"], r["close"]) for r in found) == expected
+    # Bars outside the calendar do not count.
+    short = dense_panel(closes, listed, SessionCalendar(tuple(days[1:3])), spark).collect()
+    assert len(short) == 10 and [(r["ticker"], r["session"]) for r in short if r["close"] is not None] == [("BBB", 2)]
+    assert dense_panel(closes, listed, SessionCalendar(()), spark).count() == 0
+
+
 def test_relative_returns_list_every_pair(spark):
     scores = spark.createDataFrame([("Tech", 0.5), ("Energy", None)], "sector string, trailing_return double")
     benchmarks = spark.createDataFrame([("BM1", 0.25), ("BM2", None)], "ticker string, trailing_return double")
