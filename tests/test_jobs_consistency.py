@@ -1,5 +1,6 @@
 """Laws tying jobs together on the stored tables."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -152,3 +153,13 @@ def test_backtest_requests_have_sane_metrics(spark, tables):
     for r in out:
         assert r["sessions"] >= 1
         assert r["max_drawdown"] <= 0
+
+
+def test_repeated_trades_count_once_in_their_bar(spark):
+    at = lambda hour, minute: dt.datetime(2024, 1, 2, hour, minute, tzinfo=dt.timezone.utc)
+    rows = [("AAA", at(14, 5), 2, 11.0, None), ("AAA", at(14, 1), 3, 10.0, 5), ("AAA", at(14, 1), 3, 10.0, 5), ("AAA", at(14, 9), 4, float("nan"), 7),
+            ("AAA", at(15, 0), 5, 12.0, None), ("BBB", at(14, 1), 6, 20.0, 1), ("BBB", at(14, 1), 7, 21.0, 2), ("BBB", at(14, 2), 8, 0.0, 2)]
+    ticks = spark.createDataFrame(rows, "ticker string, ts timestamp, seq bigint, price double, size bigint").repartition(3)
+    found = {(r["ticker"], r["low"]): tuple(r)[2:] for r in bar_ops.hourly_bars(ticks).collect()}
+    assert found == {("AAA", 10.0): (10.0, 11.0, 10.0, 11.0, 5, 2), ("AAA", 12.0): (12.0, 12.0, 12.0, 12.0, None, 1),
+                     ("BBB", 20.0): (20.0, 21.0, 20.0, 21.0, 3, 2)}

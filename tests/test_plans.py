@@ -68,6 +68,10 @@ def test_windows_over_the_panel_need_no_shuffle(spark, tables):
     assert "Window" in above_the_panel and "Exchange" not in above_the_panel
 
 
+def test_trades_are_shuffled_once_for_their_bars(spark, tables):
+    assert _plan(data.hourly_bars(spark, tables)).count("Exchange") == 1
+
+
 def test_bar_tickers_are_reduced_before_the_semi_join(spark, tables):
     from sectorflow.operators import factors as fac
     from sectorflow.sources.tables import read_table
