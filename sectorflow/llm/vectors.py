@@ -6,7 +6,8 @@ dimensions, which are then cut into blocks. The squared distances of the blocks
 add up to that of the whole, so a similar pair stays within its proportional
 share in at least one block. Each block is joined by range: sample points split
 it into cells, a vector lives in the cell of its nearest point and also visits
-those that its range reaches. Pairs that stay within a block's share are
+those that its range reaches. Of two cells, only the residents of one visit the
+other, so a pair meets once. Pairs that stay within a block's share are
 verified on the whole vectors in double precision, in the first such block only.
 
 A task returns how many links each vector has there and a few links that
@@ -74,6 +75,17 @@ def reached(part: np.ndarray, points: np.ndarray, reach: float) -> tuple[np.ndar
     return home, visits
 
 
+def met_once(home: np.ndarray, visits: np.ndarray) -> np.ndarray:
+    """The visits that are left when of any two cells only one sends its residents to the other.
+
+    Similar vectors reach each other's cells, so one of the two visits is enough.
+    The lower cell receives if both numbers are even or both odd, else the higher
+    one, so that every cell receives from about half of the others.
+    """
+    cells, home = np.arange(visits.shape[1]), home[:, None]
+    return visits & ((cells == home) | ((cells < home) == ((cells + home) % 2 == 0)))
+
+
 class Placement:
     """Where vectors live and visit: the sample points by number of dimensions, and the settings of the join."""
 
@@ -92,7 +104,8 @@ class Placement:
                 for number, block in enumerate(blocks_of(dimensions, self.blocks)):
                     reach = np.sqrt((2 - 2 * self.cosine) * (block.stop - block.start) / dimensions)
                     # Vectors of different lengths never meet.
-                    yield rows, turned, dimensions * self.blocks + number, *reached(turned[:, block], sample[:, block], reach)
+                    home, visits = reached(turned[:, block], sample[:, block], reach)
+                    yield rows, turned, dimensions * self.blocks + number, home, met_once(home, visits)
 
     def sizes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, block, home, visits in self.cells(batches):
@@ -148,8 +161,9 @@ class Cell:
         return rows.column("id").to_numpy(), rows.column("copies").to_numpy(), vectors
 
     def links(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        """Linked pairs of a resident and a passing vector with a greater id: ids and copies of both."""
+        """Linked pairs of a resident and a passing vector: ids and copies of both. Two residents pair by the smaller id."""
         ids, copies, vectors = self._read(rows)
+        foreign = ~rows.column("resident").to_numpy()
         part = vectors[:, self.slices[self.block]].astype(np.float32)
         half = np.einsum("ij,ij->i", part, part) / 2
         step = max(1, TOGETHER // len(part))
@@ -158,7 +172,7 @@ class Cell:
             close = self.part[start:start + step] @ part.T - half >= self.least[start:start + step]
             one, two = np.divmod(np.flatnonzero(close), len(part))
             one += start
-            keep = self.ids[one] < ids[two]
+            keep = foreign[two] | (self.ids[one] < ids[two])
             one, two = one[keep], two[keep]
             for at in range(0, len(one), TOGETHER // 64):
                 a, b = one[at:at + TOGETHER // 64], two[at:at + TOGETHER // 64]
@@ -230,8 +244,8 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = COSINE, blocks: int
     as_resident = F.when(F.col("resident"), F.transform(every(F.col("ways")), lambda w: F.struct(home.alias("home"), w.alias("way"), F.lit(True).alias("first"))))
     as_visitor = F.transform(every(F.col("homes")), lambda h: F.struct(h.alias("home"), way.alias("way"), F.lit(False).alias("first")))
     none = F.array().cast("array<struct<home:bigint,way:bigint,first:boolean>>")
-    dealt = spread.select("block", "cell", "id", "copies", "vector", F.inline(F.concat(F.coalesce(as_resident, none), as_visitor)))
-    dealt = dealt.select(F.xxhash64("block", "cell", "home", "way").alias("tile"), "first", "block", "id", "copies", "vector")
+    dealt = spread.select("block", "cell", "resident", "id", "copies", "vector", F.inline(F.concat(F.coalesce(as_resident, none), as_visitor)))
+    dealt = dealt.select(F.xxhash64("block", "cell", "home", "way").alias("tile"), "first", "block", "resident", "id", "copies", "vector")
     met = dealt.repartition("tile").sortWithinPartitions("tile", F.desc("first"))
     found = written(met.mapInArrow(lambda batches: _linked(batches, cosine, blocks), "id bigint, n_links bigint, other bigint"), "vector-links")
 

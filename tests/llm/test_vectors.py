@@ -51,5 +51,13 @@ def test_full_cells_are_split(spark, monkeypatch):
     assert {tuple(r) for r in vectors.near_duplicate_vectors(frame).collect()} == plain(rows)
 
 
+@pytest.mark.parametrize("cells", [1, 5, 16])
+def test_two_cells_exchange_visitors_one_way(cells):
+    sent = vectors.met_once(np.arange(cells), np.ones((cells, cells), bool))
+    assert sent.diagonal().all() and (sent ^ sent.T | np.eye(cells, dtype=bool)).all()
+    assert np.ptp(sent.sum(axis=0)) <= 1
+    assert not vectors.met_once(np.arange(cells), np.zeros((cells, cells), bool)).any()
+
+
 def test_empty_table(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
